@@ -1,0 +1,28 @@
+"""Join helpers that broadcast only behind a measured size.
+
+A broadcast hint is safe only for a side whose size is known to be small;
+otherwise the hinted table is collected on the driver and copied to every
+executor.  :func:`broadcast_if_small` counts the candidate side first and
+hints it only under a row limit.  Beyond the limit the join stays a shuffle
+join, where adaptive execution can still switch strategy at run time and
+split skewed partitions (``spark.sql.adaptive.skewJoin.enabled``).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is hinted for broadcast.  Dictionaries and
+# per-entity lookup tables of a few columns stay well under 100 MB here.
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    Counting runs a job, so pass a materialised (checkpointed or written)
+    table when it will be reused.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
