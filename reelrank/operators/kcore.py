@@ -13,7 +13,9 @@ the filters are semi joins, which adaptive execution can split when one
 user or item is hot.  Every round is materialised -- checkpointed, or
 written under ``state_dir`` so that an interrupted run resumes from its last
 completed round -- which also keeps the plan from growing round by round.
-The surviving rows are the input rows whose (user, item) pair survived.
+Small per-round degree tables are only persisted.  Several thresholds can
+run side by side in the same rounds (a sweep).  The surviving rows are the
+input rows whose (user, item) pair survived.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from reelrank.storage import checkpoint_root, exists, join_path
 
 MAX_ROUNDS = 100
+K_COL = "_k"
 
 
 @dataclass
@@ -66,73 +69,107 @@ def _materialise(df: DataFrame, path: str | None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _last_completed_round(spark, state_dir: str) -> tuple[int, bool]:
-    progress = join_path(state_dir, "progress")
+def _read_progress(spark, state_dir: str) -> list[tuple[int, int, bool]]:
     try:
-        rows = spark.read.parquet(progress).agg(
-            F.max("round").alias("r"), F.max(F.col("converged").cast("int")).alias("c")
-        ).first()
+        rows = spark.read.parquet(join_path(state_dir, "progress")).collect()
     except AnalysisException:
-        return 0, False
-    if rows is None or rows["r"] is None:
-        return 0, False
-    return int(rows["r"]), bool(rows["c"])
+        return []
+    return [(int(r["round"]), int(r["k"]), bool(r["converged"])) for r in rows]
 
 
-def _record_round(spark, state_dir: str, rnd: int, converged: bool) -> None:
-    spark.createDataFrame([(rnd, converged)], "round int, converged boolean").write.mode("append").parquet(
+def _record_round(spark, state_dir: str, rnd: int, outcome: dict[int, bool]) -> None:
+    rows = [(rnd, k, converged) for k, converged in outcome.items()]
+    spark.createDataFrame(rows, "round int, k int, converged boolean").write.mode("append").parquet(
         join_path(state_dir, "progress")
     )
 
 
-def kcore_edges(
+def kcore_rounds(
     edges: DataFrame,
-    k: int,
+    ks: list[int],
     user_col: str = "user_id",
     item_col: str = "item_id",
     max_rounds: int = MAX_ROUNDS,
     state_dir: str | None = None,
-) -> tuple[DataFrame, int]:
-    """Run rounds on an edge table until the item pass removes nothing.
-
-    Returns the final edge table and the number of rounds (at least 1).
-    Raises ``ValueError`` if rows still change in round ``max_rounds + 1``.
+) -> dict[int, tuple[DataFrame, int]]:
+    """Run the rounds for several thresholds at once on an edge table.
+
+    The edge table is replicated once per threshold (a ``_k`` column) and
+    every round filters all thresholds in the same two shuffles, so a sweep
+    costs as many rounds as its slowest threshold, not their sum.  A
+    threshold leaves the loop in the first round whose item pass removes
+    nothing.  Returns ``{k: (final edges, rounds)}``.
+
+    With ``state_dir`` every round is written there with a progress record,
+    and a rerun resumes after the last recorded round.  Raises
+    ``ValueError`` if rows still change in round ``max_rounds + 1``.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    start = 0
+    wanted = sorted({int(k) for k in ks})
+    finals: dict[int, tuple[DataFrame, int]] = {}
     current = None
+    start = 0
+
+    def round_path(rnd: int) -> str | None:
+        return None if state_dir is None else join_path(state_dir, f"round={rnd}")
+
     if state_dir is not None:
-        done, converged = _last_completed_round(spark, state_dir)
-        if done and exists(spark, join_path(state_dir, f"round={done}")):
-            current = spark.read.parquet(join_path(state_dir, f"round={done}"))
-            if converged:
-                return current, done
-            start = done
-    if current is None:
-        current = _materialise(edges, None if state_dir is None else join_path(state_dir, "round=0"))
+        progress = _read_progress(spark, state_dir)
+        if progress:
+            last = max(r for r, _, _ in progress)
+            for rnd, k, converged in progress:
+                if converged and k in wanted:
+                    finals[k] = (spark.read.parquet(round_path(rnd)).where(F.col(K_COL) == k).drop(K_COL), rnd)
+            if exists(spark, round_path(last)):
+                active = [k for k in wanted if k not in finals]
+                current = spark.read.parquet(round_path(last)).where(F.col(K_COL).isin(active))
+                start = last
+            else:
+                finals = {}
+    active = [k for k in wanted if k not in finals]
+    if current is None and active:
+        tagged = edges.withColumn(K_COL, F.explode(F.array(*[F.lit(k) for k in active])))
+        current = _materialise(tagged, round_path(0))
 
     for rnd in range(start + 1, max_rounds + 2):
-        users = current.groupBy(user_col).agg(F.sum("w").alias("_deg")).where(F.col("_deg") > k)
-        after_users = current.join(users.select(user_col), user_col, "left_semi")
-        item_deg = after_users.groupBy(item_col).agg(F.sum("w").alias("_deg"))
-        item_deg = _materialise(item_deg, None if state_dir is None else join_path(state_dir, f"items={rnd}"))
-        removed = item_deg.where(F.col("_deg") <= k).limit(1).count()
-        if removed == 0:
-            current = _materialise(after_users, None if state_dir is None else join_path(state_dir, f"round={rnd}"))
-            if state_dir is not None:
-                _record_round(spark, state_dir, rnd, True)
-            return current, rnd
-        if rnd == max_rounds + 1:
+        if not active:
+            break
+        users = current.groupBy(K_COL, user_col).agg(F.sum("w").alias("_deg")).where(F.col("_deg") > F.col(K_COL))
+        after_users = current.join(users.select(K_COL, user_col), [K_COL, user_col], "left_semi")
+        item_deg = after_users.groupBy(K_COL, item_col).agg(F.sum("w").alias("_deg")).persist()
+        removing = {
+            int(r[0]) for r in item_deg.where(F.col("_deg") <= F.col(K_COL)).select(K_COL).distinct().collect()
+        }
+        still = [k for k in active if k in removing]
+        if rnd == max_rounds + 1 and still:
+            item_deg.unpersist()
             raise ValueError(
-                f"k-core with K={k} still removed rows in round {rnd}; raise max_rounds (now {max_rounds})"
+                f"k-core with K={still} still removed rows in round {rnd}; raise max_rounds (now {max_rounds})"
             )
-        keep_items = item_deg.where(F.col("_deg") > k).select(item_col)
-        after_items = after_users.join(keep_items, item_col, "left_semi")
-        current = _materialise(after_items, None if state_dir is None else join_path(state_dir, f"round={rnd}"))
+        keep = item_deg.where(F.col("_deg") > F.col(K_COL)).select(K_COL, item_col)
+        nxt = _materialise(after_users.join(keep, [K_COL, item_col], "left_semi"), round_path(rnd))
+        item_deg.unpersist()
+        for k in active:
+            if k not in removing:
+                finals[k] = (nxt.where(F.col(K_COL) == k).drop(K_COL), rnd)
         if state_dir is not None:
-            _record_round(spark, state_dir, rnd, False)
-    raise AssertionError("unreachable")
+            _record_round(spark, state_dir, rnd, {k: k not in removing for k in active})
+        active = still
+        current = nxt.where(F.col(K_COL).isin(active)) if active else None
+    return finals
+
+
+def kcore_edges(
+    edges: DataFrame,
+    k: int,
+    user_col: str = "user_id",
+    item_col: str = "item_id",
+    max_rounds: int = MAX_ROUNDS,
+    state_dir: str | None = None,
+) -> tuple[DataFrame, int]:
+    """Final edge table and round count (at least 1) for one threshold."""
+    return kcore_rounds(edges, [k], user_col, item_col, max_rounds, state_dir)[int(k)]
 
 
 def kcore_filter(
@@ -163,22 +200,17 @@ def kcore_sweep(
 ) -> DataFrame:
     """Core size and round count for each threshold in ``ks``.
 
-    The edge table is built once; sizes come from the final edges
-    (``n_rows`` is the sum of pair multiplicities), not from the rows.
+    All thresholds run together (see :func:`kcore_rounds`); sizes come from
+    the final edges (``n_rows`` is the sum of pair multiplicities).
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    edges = interaction_edges(df, user_col, item_col).checkpoint(eager=True)
-    out = []
-    for k in ks:
-        final, rounds = kcore_edges(edges, k, user_col, item_col, max_rounds)
+    finals = kcore_rounds(interaction_edges(df, user_col, item_col), ks, user_col, item_col, max_rounds)
+    out = None
+    for k in sorted(finals):
+        final, rounds = finals[k]
         stats = final.agg(
             F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("n_rows"),
             F.count_distinct(user_col).cast("bigint").alias("n_users"),
             F.count_distinct(item_col).cast("bigint").alias("n_items"),
-        ).withColumn("k", F.lit(k).cast("int")).withColumn("rounds", F.lit(rounds).cast("int"))
-        out.append(stats.select("k", "n_rows", "n_users", "n_items", "rounds"))
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
-    return result
+        ).select(F.lit(k).cast("int").alias("k"), "n_rows", "n_users", "n_items", F.lit(rounds).cast("int").alias("rounds"))
+        out = stats if out is None else out.unionByName(stats)
+    return out

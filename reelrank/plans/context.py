@@ -1,9 +1,11 @@
 """Shared inputs of the jobs: typed interactions, dictionary, prepared split.
 
 Several jobs start from the same derived tables.  Within one Spark
-application they are built once per data folder: the dictionary is
-checkpointed by construction and the prepared split is a written table, so
-reusing them is safe after executor loss.
+application they are built once per data folder and written: the typed
+interactions (the loader's output that every later step reads), the item
+dictionary and the prepared splits.  Later jobs read compact, columnar,
+well-split tables instead of re-parsing landing text, and reusing written
+tables is safe after executor loss.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.encoding import load_ratings, usable_interactions
+from reelrank.operators.tables import overwrite
 from reelrank.plans.prepare import Prepared, prepare_training_data
 from reelrank.plans.presets import Preset, read_preset
 from reelrank.sources.tables import read_rating_lines, read_table
@@ -43,6 +46,9 @@ def rating_inputs(spark: SparkSession, data_dir: str) -> RatingInputs:
     if key not in _INPUTS:
         lines = read_rating_lines(spark, data_dir)
         interactions, dictionary = load_ratings(lines)
+        folder = new_run_folder(spark, "typed-interactions")
+        interactions = overwrite(interactions, join_path(folder, "interactions"))
+        dictionary = overwrite(dictionary, join_path(folder, "dictionary"))
         _INPUTS[key] = RatingInputs(lines, interactions, usable_interactions(interactions), dictionary)
     return _INPUTS[key]
 

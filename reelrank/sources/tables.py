@@ -76,6 +76,23 @@ def read_ratings_text(
     return reader.load(path)
 
 
+def spread_input(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> DataFrame:
+    """Hash-partition an input that arrives in fewer splits than the cluster's cores.
+
+    A single unsplittable file (one Parquet row group, one gzip file) is
+    read by one task, and everything up to the first shuffle would run
+    there.  Spreading by a key hash keeps copies of a key together (a later
+    de-duplication on that key needs no second shuffle).  Inputs that
+    already have enough splits are returned unchanged, so large multi-file
+    tables are never shuffled for this.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``rating_rows`` table of a data folder: landing lines as text."""
-    return read_ratings_text(spark, table_path(data_dir, "rating_rows"), file_format="parquet")
+    lines = read_ratings_text(spark, table_path(data_dir, "rating_rows"), file_format="parquet")
+    return spread_input(lines, ["file_name", "line_no"])
