@@ -67,8 +67,9 @@ def train_als(
     """Fit explicit-feedback ALS on every train row (repeats are observations).
 
     Rows with a null user, item or rating are ignored.  ``num_blocks`` sets
-    both user and item block counts (Spark's default is 10); raise it with
-    the data so that each block fits an executor.
+    both user and item block counts; by default it follows the cluster's
+    parallelism (at least Spark's default of 10), so each block's factor
+    solves fit one task as the cluster grows.
     """
     spark = train.sparkSession
     checkpoint_root(spark)  # ALS checkpoints its factor RDDs every 10 iterations
@@ -99,8 +100,8 @@ def train_als(
     )
     if seed is not None:
         als = als.setSeed(int(seed))
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
+    blocks = num_blocks or max(10, spark.sparkContext.defaultParallelism)
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     model = als.fit(prepared.select("_u", "_i", F.col(rating_col).cast("float").alias(rating_col)))
     return FactorModel(
         user_factors=_export(model.userFactors, user_map, user_col),
