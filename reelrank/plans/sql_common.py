@@ -93,6 +93,35 @@ kcore_final AS (
 )"""
 
 
+# Continues a WITH list that defines ``prepared`` (a split table) and
+# ``recs(user_id, rank, item_id, ...)``; defines ``metrics(k, ndcg,
+# precision, recall, map)`` for k = 1..100 averaged over all users of
+# ``prepared``.
+RANKING_METRICS_TAIL = """,
+rel AS (SELECT DISTINCT user_id, item_id FROM prepared WHERE split = 'test'),
+g AS (SELECT user_id, count(*) AS g FROM rel GROUP BY user_id),
+hits AS (
+    SELECT r.user_id, r.rank, g.g, row_number() OVER (PARTITION BY r.user_id ORDER BY r.rank) AS j
+    FROM recs r JOIN rel x ON r.user_id = x.user_id AND r.item_id = x.item_id JOIN g ON r.user_id = g.user_id
+),
+n_users AS (SELECT count(DISTINCT user_id)::DOUBLE AS n FROM prepared),
+cutoffs AS (SELECT CAST(range AS INTEGER) AS k FROM range(1, 101)),
+per_k AS (
+    SELECT c.k,
+           coalesce(sum(1e0 / log2(h.rank + 1) /
+               (SELECT sum(1e0 / log2(i + 1)) FROM range(1, least(h.g, c.k) + 1) t(i))), 0) AS ndcg_sum,
+           coalesce(count(h.rank), 0) AS hit_count,
+           coalesce(sum(1e0 / h.g), 0) AS recall_sum,
+           coalesce(sum(h.j::DOUBLE / h.rank / least(h.g, c.k)), 0) AS map_sum
+    FROM cutoffs c LEFT JOIN hits h ON h.rank <= c.k
+    GROUP BY c.k
+),
+metrics AS (
+    SELECT k, ndcg_sum / n AS ndcg, hit_count / k / n AS precision, recall_sum / n AS recall, map_sum / n AS map
+    FROM per_k, n_users
+)"""
+
+
 def draw_sql(salt: str, keys: str, seed: int = 42) -> str:
     """SQL text of the seeded hash draw on [0, 1) for comma-separated key SQL."""
     return f"({hash_sql(salt, keys, seed)} / 4294967296e0)"
