@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.draws import hash32
+from reelrank.operators.indexing import dense_index
 from reelrank.operators.topk import CHUNK_ITEMS
 
 
@@ -74,16 +75,28 @@ def unseen_items(
     )
 
 
+# Rows emitted per Arrow batch by the pair expansion.
+EMIT_ROWS = 1_000_000
+
+
 def _pair_emitter(ids_bc):
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = ids_bc.value
+        users, items, held = [], [], 0
         for pdf in batches:
             for user, seen in zip(pdf["user_id"].to_numpy(), pdf["seen"]):
                 keep = ids
                 if seen is not None and len(seen):
                     keep = ids[~np.isin(ids, np.asarray(seen, dtype=np.int64), assume_unique=True)]
                 if keep.shape[0]:
-                    yield pd.DataFrame({"user_id": np.full(keep.shape[0], user, dtype=np.int64), "item_id": keep})
+                    users.append(np.full(keep.shape[0], user, dtype=np.int64))
+                    items.append(keep)
+                    held += keep.shape[0]
+                if held >= EMIT_ROWS:
+                    yield pd.DataFrame({"user_id": np.concatenate(users), "item_id": np.concatenate(items)})
+                    users, items, held = [], [], 0
+        if held:
+            yield pd.DataFrame({"user_id": np.concatenate(users), "item_id": np.concatenate(items)})
 
     return emit
 
@@ -103,10 +116,15 @@ def unseen_pairs(users_seen: DataFrame, catalogue: DataFrame) -> DataFrame:
     schema = "user_id long, item_id long"
     if n_items == 0:
         return spark.createDataFrame([], schema)
+    n_chunks = -(-n_items // CHUNK_ITEMS)
+    if n_chunks > 1:
+        items = dense_index(items, [F.col("item_id").asc()], "_pos").withColumn(
+            "_chunk", (F.col("_pos") / F.lit(CHUNK_ITEMS)).cast("long")
+        )
     parts = []
-    for lo in range(0, n_items, CHUNK_ITEMS):
-        chunk = items.orderBy("item_id").offset(lo).limit(CHUNK_ITEMS) if n_items > CHUNK_ITEMS else items
-        ids = np.sort(chunk.toPandas()["item_id"].to_numpy(dtype=np.int64))
+    for chunk_no in range(n_chunks):
+        chunk = items if n_chunks == 1 else items.where(F.col("_chunk") == chunk_no)
+        ids = np.sort(chunk.select("item_id").toPandas()["item_id"].to_numpy(dtype=np.int64))
         ids_bc = spark.sparkContext.broadcast(ids)
         parts.append(seen_sets.mapInPandas(_pair_emitter(ids_bc), schema))
     out = parts[0]

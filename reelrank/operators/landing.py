@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,11 +79,10 @@ def _landing_month(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY_COL, F.trunc(F.to_date("ingested_at"), "month"))
 
 
-def _append_unseen(batch: DataFrame, path: str) -> None:
+def _append_unseen(batch: DataFrame, path: str, months: list) -> None:
     """Append rows whose line key is not stored yet, reading only touched months."""
     spark = batch.sparkSession
     if exists(spark, path):
-        months = [r[0] for r in batch.select(DAY_COL).distinct().collect()]
         stored = spark.read.parquet(path).where(F.col(DAY_COL).isin(months)).select(DAY_COL, *LINE_KEY)
         batch = batch.join(stored, [DAY_COL, *LINE_KEY], "left_anti").select(*batch.columns)
     ordered = batch.repartitionByRange(F.col(DAY_COL), F.col("file_name"))
@@ -96,9 +96,16 @@ def ingest_lines(lines: DataFrame, ratings_path: str, quarantine_path: str) -> t
     quarantine with ``QUARANTINE_COLUMNS``).
     """
     spark = lines.sparkSession
-    validated = validate_lines(_landing_month(drop_redelivered_rows(lines)))
-    _append_unseen(clean_lines(validated, [DAY_COL]), ratings_path)
-    _append_unseen(rejected_lines(validated, [DAY_COL]), quarantine_path)
+    # The batch feeds two appends; persisting it avoids de-duplicating and
+    # parsing it again for each.  A lost cached block is recomputed from the
+    # (deterministic) lineage.
+    validated = validate_lines(_landing_month(drop_redelivered_rows(lines))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        months = [r[0] for r in validated.select(DAY_COL).distinct().collect()]
+        _append_unseen(clean_lines(validated, [DAY_COL]), ratings_path, months)
+        _append_unseen(rejected_lines(validated, [DAY_COL]), quarantine_path, months)
+    finally:
+        validated.unpersist()
     return stored_ratings(spark, ratings_path), stored_quarantine(spark, quarantine_path)
 
 

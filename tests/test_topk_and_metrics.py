@@ -89,3 +89,32 @@ def test_report_has_every_cutoff_and_zero_rows_without_hits(spark):
     report = metrics.evaluation_report(users, recs, test, 1.5, 10).orderBy("k").collect()
     assert [r["k"] for r in report] == list(range(1, 11))
     assert all(r["precision"] == 0 and r["ndcg"] == 0 and r["rmse"] == 1.5 for r in report)
+
+
+def test_chunked_item_factors_give_the_same_lists(spark, monkeypatch):
+    from reelrank.operators import topk
+
+    rng = random.Random(4)
+    users = {u: [rng.randrange(4) for _ in range(2)] for u in range(25)}
+    items = {i: [rng.randrange(4) for _ in range(2)] for i in range(30)}
+    seen = {u: set(rng.sample(list(items), 5)) for u in range(25)}
+    ks = {u: 7 for u in range(25)}
+    users_df = spark.createDataFrame(list(ks.items()), "user_id long, k int")
+    seen_df = spark.createDataFrame([(u, i) for u, s in seen.items() for i in s], "user_id long, item_id long")
+    cand_df = spark.createDataFrame([(i,) for i in items], "item_id long")
+    monkeypatch.setattr(topk, "CHUNK_ITEMS", 8)
+    got = top_k_unseen(users_df, seen_df, cand_df, _model(spark, users, items)).collect()
+    assert sorted(tuple(r) for r in got) == brute_force(users, items, seen, list(items), ks)
+
+
+def test_unseen_pairs_is_the_whole_grid_minus_seen(spark, monkeypatch):
+    from reelrank.operators import candidates
+
+    seen = [(1, 10), (1, 11), (2, 12), (3, 10)]
+    catalogue = spark.createDataFrame([(i,) for i in range(10, 15)], "item_id long")
+    users_seen = spark.createDataFrame(seen, "user_id long, item_id long")
+    want = sorted((u, i) for u in (1, 2, 3) for i in range(10, 15) if (u, i) not in seen)
+    assert sorted(tuple(r) for r in candidates.unseen_pairs(users_seen, catalogue).collect()) == want
+    monkeypatch.setattr(candidates, "CHUNK_ITEMS", 2)
+    monkeypatch.setattr(candidates, "EMIT_ROWS", 3)
+    assert sorted(tuple(r) for r in candidates.unseen_pairs(users_seen, catalogue).collect()) == want
