@@ -15,9 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.encoding import load_ratings, usable_interactions
+from reelrank.operators.factors import FactorModel
+from reelrank.operators.splitting import train_rows
 from reelrank.operators.tables import overwrite
 from reelrank.plans.prepare import Prepared, prepare_training_data
 from reelrank.plans.presets import Preset, read_preset
+from reelrank.plans.runs import fit_factors
 from reelrank.sources.tables import read_rating_lines, read_table
 from reelrank.storage import join_path, new_run_folder
 
@@ -34,6 +37,7 @@ class RatingInputs:
 
 _INPUTS: dict[tuple[str, str], RatingInputs] = {}
 _PREPARED: dict[tuple, Prepared] = {}
+_MODELS: dict[tuple, FactorModel] = {}
 
 
 def _app_key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -78,3 +82,31 @@ def prepared_split(spark: SparkSession, data_dir: str, settings: Preset) -> Prep
     if settings.seed is not None:
         _PREPARED[key] = result
     return result
+
+
+def trained_model(spark: SparkSession, data_dir: str, settings: Preset) -> FactorModel:
+    """Factors trained on the 'train' rows of a preset's prepared split.
+
+    The factor tables are written next to the split; seeded presets are
+    trained once per application and shared by evaluation and serving.
+    """
+    key = (*_app_key(spark, data_dir), settings, "split")
+    if settings.seed is not None and key in _MODELS:
+        return _MODELS[key]
+    prepared = prepared_split(spark, data_dir, settings)
+    folder = prepared.path.rstrip("/").rsplit("/", 1)[0]
+    model = fit_factors(train_rows(prepared.table), settings, folder)
+    if settings.seed is not None:
+        _MODELS[key] = model
+    return model
+
+
+def usable_model(spark: SparkSession, data_dir: str, settings: Preset) -> FactorModel:
+    """Factors trained on all usable interactions with a preset's settings."""
+    key = (*_app_key(spark, data_dir), settings, "usable")
+    if settings.seed is not None and key in _MODELS:
+        return _MODELS[key]
+    model = fit_factors(rating_inputs(spark, data_dir).usable, settings, new_run_folder(spark, "usable-model"))
+    if settings.seed is not None:
+        _MODELS[key] = model
+    return model

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import candidates, metrics, recommend
 from reelrank.operators.baselines import popularity_model
-from reelrank.operators.splitting import test_rows, train_rows
+from reelrank.operators.splitting import test_rows
 from reelrank.operators.tables import overwrite
-from reelrank.plans.context import prepared_split, preset
+from reelrank.plans.context import prepared_split, preset, trained_model
 from reelrank.plans.preparation_jobs import PREPARED_PRELUDE
-from reelrank.plans.runs import fit_factors
 from reelrank.plans.sql_common import RANKING_METRICS_TAIL
 from reelrank.storage import join_path, new_run_folder
 
@@ -34,7 +33,7 @@ def catalogue_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = preset(spark, data_dir, "full")
     split_df = prepared_split(spark, data_dir, settings).table
     run_dir = new_run_folder(spark, "coverage")
-    model = fit_factors(train_rows(split_df), settings, run_dir)
+    model = trained_model(spark, data_dir, settings)
     recs = overwrite(recommend.recommend_all_users(model, split_df, TOP_K), join_path(run_dir, "recommendations"))
     coverage = metrics.catalogue_coverage(recs, candidates.distinct_items(split_df), list(range(1, TOP_K + 1)))
     return overwrite(coverage, join_path(run_dir, "coverage"))

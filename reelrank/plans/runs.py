@@ -25,7 +25,7 @@ from reelrank.operators import candidates, metrics, recommend
 from reelrank.operators.factors import FactorModel, rmse, score_pairs, train_als
 from reelrank.operators.splitting import split_holdout, test_rows, train_rows
 from reelrank.operators.tables import overwrite
-from reelrank.plans.prepare import prepare_training_data
+from reelrank.plans.prepare import Prepared, prepare_training_data
 from reelrank.plans.presets import Preset
 from reelrank.storage import exists, join_path
 
@@ -85,23 +85,31 @@ def run_preset(
     settings: Preset,
     run_dir: str,
     with_top_titles: bool = True,
+    prepared: Prepared | None = None,
+    model: FactorModel | None = None,
 ) -> RunResult:
-    """Run a preset end to end, writing each stage under ``run_dir``."""
+    """Run a preset end to end, writing each stage under ``run_dir``.
+
+    A split (and a model trained on its train rows) that was already
+    written for the same preset can be passed in and is then reused.
+    """
     spark = usable.sparkSession
     seed = random.SystemRandom().randrange(1 << 31) if settings.seed is None else settings.seed
-    prepared = prepare_training_data(
-        usable,
-        join_path(run_dir, "split"),
-        sampler=settings.sampler,
-        sample_fraction=settings.sample_fraction,
-        kcore_k=settings.kcore_k,
-        splitter=settings.splitter,
-        split_fraction=settings.split_fraction,
-        seed=seed,
-        state_dir=join_path(run_dir, "kcore_state"),
-    )
+    if prepared is None:
+        prepared = prepare_training_data(
+            usable,
+            join_path(run_dir, "split"),
+            sampler=settings.sampler,
+            sample_fraction=settings.sample_fraction,
+            kcore_k=settings.kcore_k,
+            splitter=settings.splitter,
+            split_fraction=settings.split_fraction,
+            seed=seed,
+            state_dir=join_path(run_dir, "kcore_state"),
+        )
     split_df = prepared.table
-    model = fit_factors(train_rows(split_df), settings, run_dir, seed)
+    if model is None:
+        model = fit_factors(train_rows(split_df), settings, run_dir, seed)
     err = test_rmse(model, split_df)
     if settings.top_k:
         recs = _stage(
