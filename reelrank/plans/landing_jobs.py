@@ -40,7 +40,8 @@ def quarantine_bad_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file counts of rows, lines, clean and rejected lines, and time range."""
-    audit = landing.landing_file_audit(read_rating_lines(spark, data_dir))
+    needed = ["user_ref", "rating", "rated_at", "file_name", "line_no", "ingested_at"]
+    audit = landing.landing_file_audit(read_rating_lines(spark, data_dir, needed))
     return overwrite(audit, join_path(new_run_folder(spark, "landing-audit"), "audit"))
 
 

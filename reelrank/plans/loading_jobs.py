@@ -53,32 +53,32 @@ def decode_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column count and column names of the raw lines."""
-    return profile.table_shape(read_rating_lines(spark, data_dir))
+    return profile.table_shape(read_rating_lines(spark, data_dir, spread=False))
 
 
 def preview_head_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any five raw lines."""
-    return profile.preview_head(read_rating_lines(spark, data_dir), 5)
+    return profile.preview_head(read_rating_lines(spark, data_dir, spread=False), 5)
 
 
 def preview_random_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten raw lines drawn uniformly at random, unseeded."""
-    return profile.preview_random(read_rating_lines(spark, data_dir), 10)
+    return profile.preview_random(read_rating_lines(spark, data_dir, spread=False), 10)
 
 
 def most_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten user texts with the most raw lines."""
-    return profile.most_active_users(read_rating_lines(spark, data_dir), 10)
+    return profile.most_active_users(read_rating_lines(spark, data_dir, ["user_ref"]), 10)
 
 
 def least_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten user texts with the fewest raw lines."""
-    return profile.least_active_users(read_rating_lines(spark, data_dir), 10)
+    return profile.least_active_users(read_rating_lines(spark, data_dir, ["user_ref"]), 10)
 
 
 def most_rated_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten exact titles with the most raw lines."""
-    return profile.most_rated_titles(read_rating_lines(spark, data_dir), 10)
+    return profile.most_rated_titles(read_rating_lines(spark, data_dir, ["title"]), 10)
 
 
 def dataset_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def approx_degree_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_top_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles holding at least 1% of all raw lines."""
-    return sketches.approx_top_titles(read_rating_lines(spark, data_dir), 0.01)
+    return sketches.approx_top_titles(read_rating_lines(spark, data_dir, ["title"]), 0.01)
 
 
 # Reference queries (DuckDB SQL over one view per input table) stating what

@@ -92,7 +92,21 @@ def spread_input(df: DataFrame, keys: list[str], min_partitions: int | None = No
     return df.repartition(target, *keys)
 
 
-def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``rating_rows`` table of a data folder: landing lines as text."""
+def read_rating_lines(
+    spark: SparkSession, data_dir: str, columns: list[str] | None = None, spread: bool = True
+) -> DataFrame:
+    """The ``rating_rows`` table of a data folder: landing lines as text.
+
+    ``columns`` prunes the read before any spreading shuffle, so a report
+    that needs two columns never moves the others.  Line-level reads (those
+    keeping ``file_name`` and ``line_no``) are spread when the input has too
+    few splits; ``spread=False`` keeps the raw splits (for counts, heads and
+    other cheap reads).
+    """
     lines = read_ratings_text(spark, table_path(data_dir, "rating_rows"), file_format="parquet")
-    return spread_input(lines, ["file_name", "line_no"])
+    if columns is not None:
+        lines = lines.select(*columns)
+    keys = [c for c in ("file_name", "line_no") if c in lines.columns]
+    if not spread or len(keys) < 2:
+        return lines
+    return spread_input(lines, keys)
