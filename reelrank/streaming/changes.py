@@ -1,19 +1,26 @@
 """Applying the rating change feed continuously to the current ratings.
 
 The current-ratings state (winning event per user and title, tombstones
-included; see :mod:`reelrank.operators.current`) is stored as numbered
-snapshots ``<state>/v=<n>`` plus a small version log.  Each micro-batch of
-changes is merged with the latest snapshot and written as snapshot
-``batch_id + 1``; a batch whose snapshot is already logged is skipped, so a
-replay after a restart applies nothing twice.  Because the merge keeps the
-greatest event per key, out-of-order and re-delivered changes give the same
-state whatever the batch boundaries.
+included; see :mod:`reelrank.operators.current`) is kept log-structured so
+that a micro-batch costs as much as the batch, not as the whole table:
+
+* ``<state>/base/v=<n>``   a compacted snapshot of winning events,
+* ``<state>/delta/v=<n>``  the events of micro-batch ``n - 1``,
+* ``<state>/_versions``    a small log of committed (version, kind) rows.
+
+The current table is the winning event per key over the latest base and
+the deltas committed after it -- one partially aggregated ``groupBy``.
+Every ``compact_every`` versions the deltas are folded into a new base.
+
+Batch ``b`` commits version ``b + 1``; a batch whose version is already in
+the log is skipped, so a replay after a restart applies nothing twice.
+Because the merge keeps the greatest event per key, out-of-order and
+re-delivered changes give the same state whatever the batch boundaries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -21,55 +28,73 @@ from reelrank.operators.current import change_events, current_view, line_events,
 from reelrank.sources.tables import RATING_CHANGE_SCHEMA
 from reelrank.storage import join_path
 
+COMPACT_EVERY = 20
+
 
 def _log_path(state_root: str) -> str:
     return join_path(state_root, "_versions")
 
 
-def latest_version(spark: SparkSession, state_root: str) -> int | None:
-    """Highest committed snapshot number, or None before initialisation."""
+def _versions(spark: SparkSession, state_root: str) -> list[tuple[int, str]]:
     try:
-        row = spark.read.parquet(_log_path(state_root)).agg(F.max("version")).first()
+        rows = spark.read.parquet(_log_path(state_root)).collect()
     except AnalysisException:
-        return None
-    return None if row is None or row[0] is None else int(row[0])
+        return []
+    return sorted({(int(r["version"]), r["kind"]) for r in rows})
+
 
+def _path(state_root: str, kind: str, version: int) -> str:
+    return join_path(state_root, kind, f"v={version:010d}")
 
-def _snapshot(state_root: str, version: int) -> str:
-    return join_path(state_root, f"v={version:010d}")
 
+def _commit(spark: SparkSession, table: DataFrame, state_root: str, kind: str, version: int) -> None:
+    table.write.mode("overwrite").parquet(_path(state_root, kind, version))
+    spark.createDataFrame([(version, kind)], "version bigint, kind string").write.mode("append").parquet(
+        _log_path(state_root)
+    )
 
-def _commit(spark: SparkSession, state: DataFrame, state_root: str, version: int) -> None:
-    state.write.mode("overwrite").parquet(_snapshot(state_root, version))
-    spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(_log_path(state_root))
+
+def latest_version(spark: SparkSession, state_root: str) -> int | None:
+    """Highest committed version, or None before initialisation."""
+    versions = _versions(spark, state_root)
+    return max(v for v, _ in versions) if versions else None
 
 
 def read_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The latest committed state (winning event per user and title)."""
-    version = latest_version(spark, state_root)
-    if version is None:
+    """The winning event per user and title: latest base merged with later deltas."""
+    versions = _versions(spark, state_root)
+    bases = [v for v, kind in versions if kind == "base"]
+    if not bases:
         raise ValueError(f"no current-ratings state under {state_root}; initialise it first")
-    return spark.read.parquet(_snapshot(state_root, version))
+    base = max(bases)
+    deltas = sorted({v for v, kind in versions if kind == "delta" and v > base})
+    state = spark.read.parquet(_path(state_root, "base", base))
+    if not deltas:
+        return state
+    events = spark.read.parquet(*[_path(state_root, "delta", v) for v in deltas])
+    return merge_events(state.unionByName(events))
 
 
 def initialise_state(clean: DataFrame, state_root: str) -> None:
-    """Snapshot 0: the winning clean line per user and title."""
+    """Base version 0: the winning clean line per user and title."""
     spark = clean.sparkSession
     if latest_version(spark, state_root) is None:
-        _commit(spark, merge_events(line_events(clean)), state_root, 0)
+        _commit(spark, merge_events(line_events(clean)), state_root, "base", 0)
 
 
-def apply_changes(changes: DataFrame, movies: DataFrame, state_root: str, version: int) -> None:
-    """Merge a batch of changes into the state as snapshot ``version``."""
+def apply_changes(
+    changes: DataFrame, movies: DataFrame, state_root: str, version: int, compact_every: int = COMPACT_EVERY
+) -> None:
+    """Commit a batch of changes as delta ``version``; compact every few versions."""
     spark = changes.sparkSession
     latest = latest_version(spark, state_root)
     if latest is None:
         raise ValueError(f"no current-ratings state under {state_root}; initialise it first")
     if latest >= version:
         return
-    state = spark.read.parquet(_snapshot(state_root, latest))
-    merged = merge_events(state.unionByName(change_events(changes, movies)))
-    _commit(spark, merged, state_root, version)
+    _commit(spark, merge_events(change_events(changes, movies)), state_root, "delta", version)
+    if version % compact_every == 0:
+        _commit(spark, read_state(spark, state_root), state_root, "base", version)
 
 
 def start_changes_stream(
@@ -81,6 +106,7 @@ def start_changes_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start merging the change feed in ``changes_dir`` into the state."""
     reader = spark.readStream.format("parquet").schema(RATING_CHANGE_SCHEMA)
@@ -89,7 +115,7 @@ def start_changes_stream(
     feed = reader.load(changes_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(batch, movies, state_root, batch_id + 1)
+        apply_changes(batch, movies, state_root, batch_id + 1, compact_every)
 
     writer = feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -97,5 +123,14 @@ def start_changes_stream(
 
 
 def current_ratings(spark: SparkSession, state_root: str) -> DataFrame:
-    """Current ratings from the latest snapshot: ``user_id, title, rating, updated_at``."""
+    """Current ratings: ``user_id, title, rating, updated_at``."""
     return current_view(read_state(spark, state_root))
+
+
+def compact(spark: SparkSession, state_root: str) -> None:
+    """Fold all committed deltas into a new base at the latest version."""
+    latest = latest_version(spark, state_root)
+    if latest is None:
+        raise ValueError(f"no current-ratings state under {state_root}; initialise it first")
+    if (latest, "base") not in _versions(spark, state_root):
+        _commit(spark, read_state(spark, state_root), state_root, "base", latest)
