@@ -1,4 +1,4 @@
-"""Top-k against brute force; metrics against published reference values."""
+"""Top-k against brute force; metrics against values computed with Spark's RankingMetrics."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def test_top_k_matches_brute_force_with_ties(spark):
     assert sorted(tuple(r) for r in got) == want
 
 
-# Per-user ranked lists and relevant sets with published expected metric values.
+# Per-user ranked lists and relevant sets, with the values Spark's RankingMetrics gives for them.
 EDGE_LISTS = [
     (1, [1, 2, 3, 4, 5], [1, 3, 9]),
     (2, [4, 5], [5, 6, 7, 8]),
@@ -64,7 +64,7 @@ EXPECTED = {
 }
 
 
-def test_metrics_match_reference_values(spark):
+def test_metrics_match_ranking_metrics_values(spark):
     recs = spark.createDataFrame(
         [(u, r, i) for u, rec, _ in EDGE_LISTS for r, i in enumerate(rec, start=1)], "user_id long, rank int, item_id long"
     )
