@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -136,20 +137,26 @@ def kcore_rounds(
         if not active:
             break
         users = current.groupBy(K_COL, user_col).agg(F.sum("w").alias("_deg")).where(F.col("_deg") > F.col(K_COL))
-        after_users = current.join(users.select(K_COL, user_col), [K_COL, user_col], "left_semi")
+        # Both persisted tables are read twice within the round (degrees and
+        # the next edges); a lost block is recomputed from the checkpoint.
+        after_users = current.join(users.select(K_COL, user_col), [K_COL, user_col], "left_semi").persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         item_deg = after_users.groupBy(K_COL, item_col).agg(F.sum("w").alias("_deg")).persist()
-        removing = {
-            int(r[0]) for r in item_deg.where(F.col("_deg") <= F.col(K_COL)).select(K_COL).distinct().collect()
-        }
-        still = [k for k in active if k in removing]
-        if rnd == max_rounds + 1 and still:
+        try:
+            removing = {
+                int(r[0]) for r in item_deg.where(F.col("_deg") <= F.col(K_COL)).select(K_COL).distinct().collect()
+            }
+            still = [k for k in active if k in removing]
+            if rnd == max_rounds + 1 and still:
+                raise ValueError(
+                    f"k-core with K={still} still removed rows in round {rnd}; raise max_rounds (now {max_rounds})"
+                )
+            keep = item_deg.where(F.col("_deg") > F.col(K_COL)).select(K_COL, item_col)
+            nxt = _materialise(after_users.join(keep, [K_COL, item_col], "left_semi"), round_path(rnd))
+        finally:
             item_deg.unpersist()
-            raise ValueError(
-                f"k-core with K={still} still removed rows in round {rnd}; raise max_rounds (now {max_rounds})"
-            )
-        keep = item_deg.where(F.col("_deg") > F.col(K_COL)).select(K_COL, item_col)
-        nxt = _materialise(after_users.join(keep, [K_COL, item_col], "left_semi"), round_path(rnd))
-        item_deg.unpersist()
+            after_users.unpersist()
         for k in active:
             if k not in removing:
                 finals[k] = (nxt.where(F.col(K_COL) == k).drop(K_COL), rnd)
