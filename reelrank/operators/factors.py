@@ -134,8 +134,7 @@ def score_pairs(
     return (
         pairs.join(users, user_col)
         .join(items, item_col)
-        .withColumn(prediction_col, dot("_uf", "_if"))
-        .drop("_uf", "_if")
+        .select(*pairs.columns, dot("_uf", "_if").alias(prediction_col))
     )
 
 

@@ -79,6 +79,7 @@ def _flag_with_histogram(keyed, sizes, group_col, tie_cols, count_to_take, flag_
         .select(group_col, "_bucket", "_c", "_need")
     )
     in_cell = Window.partitionBy(group_col, "_bucket").orderBy("_hkey", *tie_cols)
+    original = [c for c in keyed.columns if c != "_hkey"]
     return (
         rows.join(cells, [group_col, "_bucket"])
         .withColumn(
@@ -87,5 +88,5 @@ def _flag_with_histogram(keyed, sizes, group_col, tie_cols, count_to_take, flag_
             .when(F.col("_need") <= 0, F.lit(False))
             .otherwise(F.row_number().over(in_cell) <= F.col("_need")),
         )
-        .drop("_hkey", "_bucket", "_c", "_need")
+        .select(*original, flag_col)
     )

@@ -38,3 +38,22 @@ def test_job_matches_sql_on_tiny(spark, tiny_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+HOT_GROUP_CASES = [
+    (jobs.split_user_holdout_job, jobs.SPLIT_USER_HOLDOUT_SQL),
+    (jobs.sample_within_users_job, jobs.SAMPLE_WITHIN_USERS_SQL),
+    (jobs.sample_within_items_job, jobs.SAMPLE_WITHIN_ITEMS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", HOT_GROUP_CASES, ids=[c[0].__name__ for c in HOT_GROUP_CASES])
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_histogram_plan_matches_sql(spark, request, monkeypatch, folder, job, sql):
+    from reelrank.operators import selection
+
+    # Treat every group as hot so the bucketed plan runs, with small cells.
+    monkeypatch.setattr(selection, "WINDOW_GROUP_ROWS", 0)
+    monkeypatch.setattr(selection, "CELL_ROWS", 20)
+    data_dir = request.getfixturevalue(folder)
+    assert_same(job(spark, data_dir), sql, data_dir)
