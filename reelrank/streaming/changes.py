@@ -21,6 +21,7 @@ re-delivered changes give the same state whatever the batch boundaries.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -35,12 +36,11 @@ def _log_path(state_root: str) -> str:
     return join_path(state_root, "_versions")
 
 
-def _versions(spark: SparkSession, state_root: str) -> list[tuple[int, str]]:
+def _log(spark: SparkSession, state_root: str) -> DataFrame | None:
     try:
-        rows = spark.read.parquet(_log_path(state_root)).collect()
+        return spark.read.parquet(_log_path(state_root))
     except AnalysisException:
-        return []
-    return sorted({(int(r["version"]), r["kind"]) for r in rows})
+        return None
 
 
 def _path(state_root: str, kind: str, version: int) -> str:
@@ -56,18 +56,30 @@ def _commit(spark: SparkSession, table: DataFrame, state_root: str, kind: str, v
 
 def latest_version(spark: SparkSession, state_root: str) -> int | None:
     """Highest committed version, or None before initialisation."""
-    versions = _versions(spark, state_root)
-    return max(v for v, _ in versions) if versions else None
+    log = _log(spark, state_root)
+    if log is None:
+        return None
+    value = log.agg(F.max("version")).first()[0]
+    return None if value is None else int(value)
+
+
+def _latest_base(log: DataFrame) -> int | None:
+    value = log.where(F.col("kind") == "base").agg(F.max("version")).first()[0]
+    return None if value is None else int(value)
 
 
 def read_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The winning event per user and title: latest base merged with later deltas."""
-    versions = _versions(spark, state_root)
-    bases = [v for v, kind in versions if kind == "base"]
-    if not bases:
+    """The winning event per user and title: latest base merged with later deltas.
+
+    The version log is read through aggregates (the latest base, then only
+    the deltas after it), so its length never reaches the driver.
+    """
+    log = _log(spark, state_root)
+    base = None if log is None else _latest_base(log)
+    if base is None:
         raise ValueError(f"no current-ratings state under {state_root}; initialise it first")
-    base = max(bases)
-    deltas = sorted({v for v, kind in versions if kind == "delta" and v > base})
+    later = log.where((F.col("kind") == "delta") & (F.col("version") > base)).select("version").distinct()
+    deltas = sorted(int(r[0]) for r in later.collect())
     state = spark.read.parquet(_path(state_root, "base", base))
     if not deltas:
         return state
@@ -132,5 +144,5 @@ def compact(spark: SparkSession, state_root: str) -> None:
     latest = latest_version(spark, state_root)
     if latest is None:
         raise ValueError(f"no current-ratings state under {state_root}; initialise it first")
-    if (latest, "base") not in _versions(spark, state_root):
+    if _latest_base(_log(spark, state_root)) != latest:
         _commit(spark, read_state(spark, state_root), state_root, "base", latest)
