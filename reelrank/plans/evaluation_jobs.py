@@ -7,10 +7,11 @@ K = 10, per-user split 0.8, seed 42).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators import candidates, metrics, recommend
 from reelrank.operators.baselines import popularity_model
-from reelrank.operators.splitting import test_rows
+from reelrank.operators.splitting import test_rows, train_rows
 from reelrank.operators.tables import overwrite
 from reelrank.plans.context import prepared_split, preset, trained_model
 from reelrank.plans.preparation_jobs import PREPARED_PRELUDE
@@ -39,6 +40,42 @@ def catalogue_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite(coverage, join_path(run_dir, "coverage"))
 
 
+SEGMENT_CUTOFFS = [10, 50, 100]
+SEGMENT_QUANTILES = [1 / 3, 2 / 3]
+
+
+def user_activity_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking metrics of the trained 'full' model per user-activity tercile.
+
+    Users of the prepared split are cut into 'light', 'regular' and 'heavy'
+    by approximate terciles of their train rows; each segment reports its
+    size, degree range and metrics at k = 10, 50 and 100.
+    """
+    settings = preset(spark, data_dir, "full")
+    split_df = prepared_split(spark, data_dir, settings).table
+    run_dir = new_run_folder(spark, "segments")
+    model = trained_model(spark, data_dir, settings)
+    recs = overwrite(recommend.recommend_all_users(model, split_df, TOP_K), join_path(run_dir, "recommendations"))
+    users = candidates.distinct_users(split_df)
+    train_deg = train_rows(split_df).groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
+    deg = users.join(train_deg, "user_id", "left").na.fill(0, ["degree"])
+    low, high = deg.approxQuantile("degree", SEGMENT_QUANTILES, 0.001)
+    segment = (
+        F.when(F.col("degree") <= F.lit(low), F.lit("light"))
+        .when(F.col("degree") <= F.lit(high), F.lit("regular"))
+        .otherwise(F.lit("heavy"))
+    )
+    segments = deg.withColumn("segment", segment)
+    ranges = segments.groupBy("segment").agg(
+        F.min("degree").cast("bigint").alias("min_degree"), F.max("degree").cast("bigint").alias("max_degree")
+    )
+    report = metrics.ranking_metrics_by_segment(segments, recs, test_rows(split_df), SEGMENT_CUTOFFS)
+    out = report.join(ranges, "segment").select(
+        "segment", "n_users", "min_degree", "max_degree", "k", "ndcg", "precision", "recall", "map"
+    )
+    return overwrite(out, join_path(run_dir, "segments"))
+
+
 # Reference query (DuckDB SQL over one view per input table).
 
 POPULARITY_BASELINE_REPORT_SQL = (

@@ -30,3 +30,33 @@ def test_trained_coverage_never_decreases(spark, tiny_dir):
     assert [r["k"] for r in rows] == list(range(1, 101))
     covered = [r["covered"] for r in rows]
     assert covered == sorted(covered) and all(0 <= r["coverage"] <= 1 for r in rows)
+
+
+def test_segment_metrics_equal_metrics_of_each_segment_alone(spark):
+    import random
+
+    from reelrank.operators.metrics import ranking_metrics, ranking_metrics_by_segment
+
+    rng = random.Random(8)
+    recs_rows, test_rows = [], []
+    for user in range(40):
+        items = rng.sample(range(60), 20)
+        recs_rows += [(user, rank, item) for rank, item in enumerate(items, start=1)]
+        test_rows += [(user, item, 3.0) for item in rng.sample(range(60), rng.randrange(0, 6))]
+    recs = spark.createDataFrame(recs_rows, "user_id long, rank int, item_id long")
+    test = spark.createDataFrame(test_rows, "user_id long, item_id long, rating double")
+    segs = spark.createDataFrame([(u, "a" if u % 3 else "b") for u in range(45)], "user_id long, segment string")
+    got = {(r["segment"], r["k"]): r for r in ranking_metrics_by_segment(segs, recs, test, [1, 5, 20]).collect()}
+    for name in ("a", "b"):
+        members = segs.where(segs.segment == name).select("user_id")
+        alone = {r["k"]: r for r in ranking_metrics(members, recs.join(members, "user_id"), test, [1, 5, 20]).collect()}
+        for k, row in alone.items():
+            for m in ("ndcg", "precision", "recall", "map"):
+                assert abs(got[(name, k)][m] - row[m]) < 1e-12
+
+
+def test_activity_segments_report(spark, tiny_dir):
+    rows = jobs.user_activity_segments_job(spark, tiny_dir).collect()
+    assert {r["k"] for r in rows} == {10, 50, 100}
+    assert all(0 <= r[m] <= 1 for r in rows for m in ("ndcg", "precision", "recall", "map"))
+    assert all(r["min_degree"] <= r["max_degree"] for r in rows)
