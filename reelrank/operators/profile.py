@@ -105,3 +105,26 @@ def _degree_row(df: DataFrame, key: str, side: str) -> DataFrame:
 def degree_summary(df: DataFrame, user_col: str = "user_id", item_col: str = "item_id") -> DataFrame:
     """Per side ('user', 'item'): key count, min, lower median and max degree."""
     return _degree_row(df, user_col, "user").unionByName(_degree_row(df, item_col, "item"))
+
+
+def rating_drift(clean: DataFrame) -> DataFrame:
+    """Per landing month: volume, rating mean and spread, and re-rating share.
+
+    ``clean`` holds validated lines (one per line key).  A line is a
+    re-rating when the same user already had a clean line for the same
+    title that landed earlier (by landing time, then file and line).  The
+    window runs per (user, title) pair, whose size is the pair's number of
+    re-ratings, never a whole user or title.  Months are UTC calendar
+    months of ``ingested_at``.
+    """
+    earlier = Window.partitionBy("user_id", "title").orderBy("ingested_at", "file_name", "line_no")
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
+    month = F.trunc(utc_day, "month")
+    flagged = clean.withColumn("_rerating", F.row_number().over(earlier) > 1).withColumn("month", month)
+    return flagged.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+        F.count_distinct("user_id").cast("bigint").alias("n_users"),
+        F.avg("rating").alias("mean_rating"),
+        F.stddev_samp("rating").alias("stddev_rating"),
+        F.avg(F.col("_rerating").cast("double")).alias("rerating_share"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import current, landing
+from reelrank.operators import current, landing, profile
 from reelrank.operators.tables import overwrite
 from reelrank.plans.sql_common import RATINGS_PRELUDE
 from reelrank.sources.tables import read_rating_lines, read_table
@@ -58,6 +58,14 @@ def upsert_current_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.current_view(stored)
 
 
+def rating_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing month: clean lines, users, rating mean and spread, re-rating share."""
+    lines = read_rating_lines(spark, data_dir)
+    clean = landing.clean_lines(landing.validate_lines(landing.drop_redelivered_rows(lines)))
+    report = profile.rating_drift(clean)
+    return overwrite(report, join_path(new_run_folder(spark, "rating-drift"), "drift"))
+
+
 # Reference queries (DuckDB SQL over one view per input table).
 
 DROP_REDELIVERED_ROWS_SQL = "SELECT DISTINCT ON (file_name, line_no) * FROM rating_rows"
@@ -131,3 +139,18 @@ ranked AS (
 )
 SELECT user_id, title, rating, event_at AS updated_at FROM ranked WHERE rn = 1 AND op <> 'delete'"""
 )
+
+RATING_DRIFT_REPORT_SQL = (
+    _LINES_PRELUDE
+    + """,
+clean AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY user_id, title ORDER BY ingested_at, file_name, line_no) > 1 AS rerating,
+           CAST(date_trunc('month', timezone('UTC', ingested_at)) AS DATE) AS month
+    FROM checked WHERE reason IS NULL
+)
+SELECT month, CAST(count(*) AS BIGINT) AS n_lines, CAST(count(DISTINCT user_id) AS BIGINT) AS n_users,
+       avg(rating) AS mean_rating, stddev_samp(rating) AS stddev_rating,
+       avg(CASE WHEN rerating THEN 1e0 ELSE 0e0 END) AS rerating_share
+FROM clean GROUP BY month"""
+)

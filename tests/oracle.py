@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -23,6 +24,9 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(value):
     if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        # DuckDB hands DATE columns to pandas as midnight timestamps.
+        return datetime.datetime(value.year, value.month, value.day)
     if isinstance(value, float):
         if math.isnan(value):
             return None

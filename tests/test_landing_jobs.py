@@ -17,6 +17,7 @@ CASES = [
     (jobs.quarantine_bad_rows_job, jobs.QUARANTINE_BAD_ROWS_SQL),
     (jobs.landing_file_audit_job, jobs.LANDING_FILE_AUDIT_SQL),
     (jobs.upsert_current_ratings_job, jobs.UPSERT_CURRENT_RATINGS_SQL),
+    (jobs.rating_drift_report_job, jobs.RATING_DRIFT_REPORT_SQL),
 ]
 
 
