@@ -112,19 +112,34 @@ def rating_drift(clean: DataFrame) -> DataFrame:
 
     ``clean`` holds validated lines (one per line key).  A line is a
     re-rating when the same user already had a clean line for the same
-    title that landed earlier (by landing time, then file and line).  The
-    window runs per (user, title) pair, whose size is the pair's number of
-    re-ratings, never a whole user or title.  Months are UTC calendar
-    months of ``ingested_at``.
+    title that landed earlier (by landing time, then file and line), i.e.
+    every line but the first of its (user, title) pair.  The first line of
+    each pair is a ``min`` over a struct in a partially aggregated
+    ``groupBy``, so a user who re-rates one title thousands of times never
+    lands in one task.  Months are UTC calendar months of ``ingested_at``.
     """
-    earlier = Window.partitionBy("user_id", "title").orderBy("ingested_at", "file_name", "line_no")
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
-    month = F.trunc(utc_day, "month")
-    flagged = clean.withColumn("_rerating", F.row_number().over(earlier) > 1).withColumn("month", month)
-    return flagged.groupBy("month").agg(
+
+    def utc_month(ts):
+        return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int")), "month")
+
+    monthly = clean.groupBy(utc_month(F.col("ingested_at")).alias("month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         F.count_distinct("user_id").cast("bigint").alias("n_users"),
         F.avg("rating").alias("mean_rating"),
         F.stddev_samp("rating").alias("stddev_rating"),
-        F.avg(F.col("_rerating").cast("double")).alias("rerating_share"),
+    )
+    first = F.min(F.struct("ingested_at", "file_name", "line_no")).alias("first")
+    firsts = (
+        clean.groupBy("user_id", "title")
+        .agg(first)
+        .groupBy(utc_month(F.col("first.ingested_at")).alias("month"))
+        .agg(F.count(F.lit(1)).alias("firsts"))
+    )
+    return monthly.join(firsts, "month", "left").select(
+        "month",
+        "n_lines",
+        "n_users",
+        "mean_rating",
+        "stddev_rating",
+        ((F.col("n_lines") - F.coalesce("firsts", F.lit(0))) / F.col("n_lines")).alias("rerating_share"),
     )
