@@ -4,8 +4,8 @@ Every step of an offline collaborative-filtering workflow -- loading raw
 rating lines, profiling them, encoding titles, sampling, k-core filtering,
 train/test splitting, non-negative ALS, top-N recommendation and ranking
 metrics -- is a function from DataFrames to DataFrames.  The heavy lifting
-stays inside Spark: only scalars (counts, a chosen seed) ever reach the
-Python driver.
+stays inside Spark: only scalars (counts, a chosen seed) and size-checked
+item-factor chunks bound for a broadcast pass through the Python driver.
 
 Subpackages
 -----------
