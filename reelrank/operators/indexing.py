@@ -8,9 +8,9 @@ the upper bits, position in the lower 33 bits), and each partition's start
 offset is the running total of the sizes of the partitions before it.  The
 offset table has one row per partition, so broadcasting it is bounded.
 
-The range boundaries come from sampling, so the tagged rows are
-checkpointed before their partition sizes are counted: every later read
-sees the same assignment, also after a lost executor.
+The range boundaries come from sampling, so the tagged rows are written to
+the checkpoint folder before their partition sizes are counted: every later
+read sees the same assignment, also after a lost executor.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.storage import checkpoint_root
+from reelrank.storage import checkpoint_root, materialise
 
 _POSITION_BITS = 33
 
@@ -37,11 +37,11 @@ def dense_index(
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
+    tagged = materialise(
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "dense-index",
     )
     with_part = tagged.withColumn("_part", F.shiftright("_mid", _POSITION_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from reelrank.storage import checkpoint_root, exists, join_path
+from reelrank.storage import checkpoint_root, exists, join_path, materialise
 
 MAX_ROUNDS = 100
 K_COL = "_k"
@@ -65,7 +65,7 @@ def interaction_edges(df: DataFrame, user_col: str = "user_id", item_col: str =
 
 def _materialise(df: DataFrame, path: str | None) -> DataFrame:
     if path is None:
-        return df.checkpoint(eager=True)
+        return materialise(df, "kcore-round")
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -77,3 +77,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(marker)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def materialise(df, label: str):
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan once
+    (an eager reliable checkpoint runs it twice unless it is cached) and
+    stores it columnar and compressed.  The folder is new for every call.
+    """
+    path = join_path(new_run_folder(df.sparkSession, label), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
