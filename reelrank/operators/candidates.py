@@ -8,7 +8,6 @@ never recommended.
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -79,8 +78,14 @@ def unseen_items(
 EMIT_ROWS = 1_000_000
 
 
-def _pair_emitter(ids_bc):
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _pair_emitter(ids_bc, emit_rows: int = EMIT_ROWS):
+    """Per-partition pair expansion for ``mapInPandas``, shipped by value.
+
+    It uses numpy and pandas only, so the executors need no import of this
+    package.
+    """
+
+    def emit(batches):
         ids = ids_bc.value
         users, items, held = [], [], 0
         for pdf in batches:
@@ -92,7 +97,7 @@ def _pair_emitter(ids_bc):
                     users.append(np.full(keep.shape[0], user, dtype=np.int64))
                     items.append(keep)
                     held += keep.shape[0]
-                if held >= EMIT_ROWS:
+                if held >= emit_rows:
                     yield pd.DataFrame({"user_id": np.concatenate(users), "item_id": np.concatenate(items)})
                     users, items, held = [], [], 0
         if held:
@@ -126,7 +131,7 @@ def unseen_pairs(users_seen: DataFrame, catalogue: DataFrame) -> DataFrame:
         chunk = items if n_chunks == 1 else items.where(F.col("_chunk") == chunk_no)
         ids = np.sort(chunk.select("item_id").toPandas()["item_id"].to_numpy(dtype=np.int64))
         ids_bc = spark.sparkContext.broadcast(ids)
-        parts.append(seen_sets.mapInPandas(_pair_emitter(ids_bc), schema))
+        parts.append(seen_sets.mapInPandas(_pair_emitter(ids_bc, EMIT_ROWS), schema))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

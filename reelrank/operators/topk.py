@@ -20,8 +20,6 @@ users and no task ever holds more than one chunk of item factors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -39,30 +37,33 @@ BLOCK_SCORES = 4_000_000
 TOPK_SCHEMA = "user_id long, rank int, item_id long, prediction double"
 
 
-def _top_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Best ``k`` finite scores of one row, ties by smallest id (ids ascending)."""
-    finite = np.isfinite(scores)
-    m = int(finite.sum())
-    take = min(k, m)
-    if take <= 0:
-        return np.empty(0, dtype=np.int64), np.empty(0)
-    if take < scores.shape[0]:
-        part = np.argpartition(-scores, take - 1)[:take]
-        threshold = scores[part].min()
-        cand = np.nonzero(scores >= threshold)[0]
-    else:
-        cand = np.nonzero(finite)[0]
-    order = np.lexsort((cand, -scores[cand]))[:take]
-    chosen = cand[order]
-    return ids[chosen], scores[chosen]
-
-
-def _scorer(ids_bc, mat_bc):
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _scorer(ids_bc, mat_bc, block_scores: int = BLOCK_SCORES):
+    """The per-partition scoring function for ``mapInPandas``.
+
+    Everything it runs is defined inside it (numpy and pandas only), so it
+    is shipped to the executors by value and needs no import of this
+    package there.
+    """
+
+    def top_rows(scores, ids, k):
+        """Best ``k`` finite scores of one row, ties by smallest id (ids ascending)."""
+        finite = np.isfinite(scores)
+        take = min(k, int(finite.sum()))
+        if take <= 0:
+            return np.empty(0, dtype=np.int64), np.empty(0)
+        if take < scores.shape[0]:
+            part = np.argpartition(-scores, take - 1)[:take]
+            cand = np.nonzero(scores >= scores[part].min())[0]
+        else:
+            cand = np.nonzero(finite)[0]
+        chosen = cand[np.lexsort((cand, -scores[cand]))[:take]]
+        return ids[chosen], scores[chosen]
+
+    def score(batches):
         ids = ids_bc.value
         mat = mat_bc.value
         m = ids.shape[0]
-        block = max(1, BLOCK_SCORES // max(1, m))
+        block = max(1, block_scores // max(1, m))
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -82,8 +83,7 @@ def _scorer(ids_bc, mat_bc):
                         hit = pos < m
                         hit[hit] = ids[pos[hit]] == seen[hit]
                         scores[row, pos[hit]] = -np.inf
-                    k = int(ks[start + row])
-                    top_ids, top_scores = _top_rows(scores[row], ids, k)
+                    top_ids, top_scores = top_rows(scores[row], ids, int(ks[start + row]))
                     n = top_ids.shape[0]
                     if n:
                         out_u.append(np.full(n, users[start + row], dtype=np.int64))
