@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelrank.operators import metrics
 from reelrank.operators.factors import FactorModel
