@@ -14,7 +14,7 @@ class Memo(dict):
     replaces nearly all calls.  When it is full, the memo starts afresh.
     """
 
-    def __init__(self, function: Callable[[str], float], most: int = 300_000) -> None:
+    def __init__(self, function: Callable[[str], float], most: int = 150_000) -> None:
         self._function = function
         self._most = most
 

@@ -29,7 +29,7 @@ from reelrank.sources.tables import read_table
 
 TOKEN_LIMIT = 4096
 # Transitions that a Python worker keeps.
-MOST_SEGMENTS = 800_000
+MOST_SEGMENTS = 250_000
 # Bytes of text that are worked on at once.
 CHUNK = 1 << 22
 _SEGMENT = re.compile(r" *[^ ]+| +")
