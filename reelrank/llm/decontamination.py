@@ -62,9 +62,9 @@ def words_of(text: str | None) -> list[str]:
     return split_words(pa.array([text or ""]))[0].to_pylist()
 
 
-def _runs(words: list) -> set[tuple]:
-    """Every five words in a row; fewer words are one run."""
-    return {tuple(words[i : i + RUN_WORDS]) for i in range(max(len(words) - RUN_WORDS, 0) + 1)} if words else set()
+def _runs(words: list, width: int) -> set[tuple]:
+    """Every ``width`` words in a row."""
+    return set(zip(*(words[i:] for i in range(width))))
 
 
 class ItemIndex:
@@ -76,8 +76,10 @@ class ItemIndex:
         self.longest = max(map(len, words), default=0)
         in_items = Counter(word for item in words for word in set(item))
         self.terms = {word: n for n, word in enumerate(in_items)}
-        self.runs = [_runs([self.terms[word] for word in item]) for item in words]
-        self.answer_runs = [_runs([self.terms[word] for word in item]) for item in answers]
+        # An item of fewer words is one run.
+        self.widths = [min(RUN_WORDS, len(item)) for item in words]
+        self.runs = [_runs([self.terms[word] for word in item], width) for item, width in zip(words, self.widths)]
+        self.answers = [{self.terms[word] for word in item} for item in answers]
         rarity = np.log(1 + (len(words) - np.array([*in_items.values()], float) + 0.5) / (np.array([*in_items.values()]) + 0.5))
         mean = np.mean([len(item) for item in words]) if words else 1
         postings: list[tuple[int, int, float]] = []
@@ -126,7 +128,7 @@ class ItemIndex:
         return np.flatnonzero(np.bincount(self._item[places], self._weight[places]) >= 1)
 
     def leaks(self, texts: pa.Array, least_overlap: float) -> list[tuple[int, int, float, float]]:
-        """Items found in texts: text, position, share of all the item's runs and share of its answer's."""
+        """Items found in texts: text, position, share of the item's runs and of its answer's words."""
         words, sizes = split_words(texts)
         coded = words.dictionary_encode()
         known = np.array([self.terms.get(word, -1) for word in coded.dictionary.to_pylist()], np.int64)
@@ -145,12 +147,13 @@ class ItemIndex:
             items = self.retrieve(distinct).tolist()
             if not items:
                 continue
-            runs = _runs(inside.tolist())
+            held, said = set(distinct.tolist()), inside.tolist()
+            runs = {width: _runs(said, width) for width in {self.widths[item] for item in items}}
             for item in items:
-                share = len(self.runs[item] & runs) / len(self.runs[item])
-                answer = len(self.answer_runs[item] & runs) / len(self.answer_runs[item])
+                share = len(self.runs[item] & runs[self.widths[item]]) / len(self.runs[item])
+                answer = len(self.answers[item] & held) / len(self.answers[item])
                 at = int(text[passage]), item
-                if share >= least_overlap and answer > 0 and share > found.get(at, (0,))[0]:
+                if min(share, answer) >= least_overlap and share > found.get(at, (0,))[0]:
                     found[at] = share, answer
         return [(*at, *shares) for at, shares in found.items()]
 
@@ -167,8 +170,8 @@ def find_benchmark_leaks(
     ``docs`` needs ``doc_id, text`` and ``benchmark`` needs ``item_id, text``
     (with the answer in ``answer_column`` or at the end of the text).  Returns
     ``doc_id, item_id, overlap, answer_overlap`` where the text holds at least
-    ``least_overlap`` of the item's runs of five words, and some of the
-    answer.  Items without words are in no text; null and empty texts hold no
+    ``least_overlap`` of the item's runs of five words, and as much of the
+    answer's words.  Items without words are in no text; null and empty texts hold no
     item; repeated rows are reported once per row.
     """
     answer = F.col(answer_column) if answer_column else F.lit(None).cast("string")

@@ -107,7 +107,9 @@ def redact_secrets(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def redact(texts: pd.Series, findings: pd.Series) -> pd.Series:
-        def one(text: str, spans: list) -> str:
+        def one(text: str | None, spans: list) -> str | None:
+            if text is None:
+                return None
             parts, end = [], 0
             for span in spans:
                 if span["start"] >= end:

@@ -121,7 +121,7 @@ def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
 
     ``prints`` has one row ``node, fingerprint`` per distinct fingerprint.
     """
-    total = prints.count()
+    total = max(prints.count(), 1)
     sample = prints.orderBy(F.xxhash64("fingerprint")).limit(PLAN_SAMPLE).select("fingerprint").toPandas()
     plan = probe_plan(sample["fingerprint"].to_numpy(np.int64).view(np.uint64), total, distance)
     probes = F.array(
