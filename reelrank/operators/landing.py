@@ -30,6 +30,12 @@ LINE_KEY = ["file_name", "line_no"]
 CLEAN_COLUMNS = ["user_id", "title", "rating", "rated_at", "file_name", "line_no", "ingested_at"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "user_ref", "rating_text", "reason"]
 DAY_COL = "landing_month"
+# A table to which no row has gone yet has no file that could tell its columns.
+CLEAN_SCHEMA = (
+    "user_id bigint, title string, rating double, rated_at timestamp, file_name string, line_no int, "
+    f"ingested_at timestamp, {DAY_COL} date"
+)
+QUARANTINE_SCHEMA = f"file_name string, line_no int, user_ref string, rating_text string, reason string, {DAY_COL} date"
 
 
 def drop_redelivered_rows(lines: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
@@ -79,11 +85,11 @@ def _landing_month(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY_COL, F.trunc(F.to_date("ingested_at"), "month"))
 
 
-def _append_unseen(batch: DataFrame, path: str, months: list) -> None:
+def _append_unseen(batch: DataFrame, path: str, months: list, schema: str) -> None:
     """Append rows whose line key is not stored yet, reading only touched months."""
     spark = batch.sparkSession
     if exists(spark, path):
-        stored = spark.read.parquet(path).where(F.col(DAY_COL).isin(months)).select(DAY_COL, *LINE_KEY)
+        stored = spark.read.schema(schema).parquet(path).where(F.col(DAY_COL).isin(months)).select(DAY_COL, *LINE_KEY)
         batch = batch.join(stored, [DAY_COL, *LINE_KEY], "left_anti").select(*batch.columns)
     ordered = batch.repartitionByRange(F.col(DAY_COL), F.col("file_name"))
     ordered.write.mode("append").partitionBy(DAY_COL).parquet(path)
@@ -102,8 +108,8 @@ def ingest_lines(lines: DataFrame, ratings_path: str, quarantine_path: str) -> t
     validated = validate_lines(_landing_month(drop_redelivered_rows(lines))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         months = [r[0] for r in validated.select(DAY_COL).distinct().collect()]
-        _append_unseen(clean_lines(validated, [DAY_COL]), ratings_path, months)
-        _append_unseen(rejected_lines(validated, [DAY_COL]), quarantine_path, months)
+        _append_unseen(clean_lines(validated, [DAY_COL]), ratings_path, months, CLEAN_SCHEMA)
+        _append_unseen(rejected_lines(validated, [DAY_COL]), quarantine_path, months, QUARANTINE_SCHEMA)
     finally:
         validated.unpersist()
     return stored_ratings(spark, ratings_path), stored_quarantine(spark, quarantine_path)
@@ -111,12 +117,12 @@ def ingest_lines(lines: DataFrame, ratings_path: str, quarantine_path: str) -> t
 
 def stored_ratings(spark, path: str) -> DataFrame:
     """The ratings table without its partition column."""
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def stored_quarantine(spark, path: str) -> DataFrame:
     """The quarantine table without its partition column."""
-    return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(*QUARANTINE_COLUMNS)
 
 
 def landing_file_audit(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Shared inputs of the jobs: typed interactions, dictionary, prepared split.
 
 Several jobs start from the same derived tables.  Within one Spark
-application they are built once per data folder and written: the typed
+application they are built once per state of a data folder and written: the typed
 interactions (the loader's output that every later step reads), the item
 dictionary and the prepared splits.  Later jobs read compact, columnar,
 well-split tables instead of re-parsing landing text, and reusing written
@@ -21,8 +21,8 @@ from reelrank.operators.tables import overwrite
 from reelrank.plans.prepare import Prepared, prepare_training_data
 from reelrank.plans.presets import Preset, read_preset
 from reelrank.plans.runs import fit_factors
-from reelrank.sources.tables import read_rating_lines, read_table
-from reelrank.storage import join_path, new_run_folder
+from reelrank.sources.tables import read_rating_lines, read_table, table_path
+from reelrank.storage import fingerprint, join_path, new_run_folder
 
 
 @dataclass
@@ -35,13 +35,15 @@ class RatingInputs:
     dictionary: DataFrame
 
 
-_INPUTS: dict[tuple[str, str], RatingInputs] = {}
+_INPUTS: dict[tuple, RatingInputs] = {}
 _PREPARED: dict[tuple, Prepared] = {}
 _MODELS: dict[tuple, FactorModel] = {}
 
 
-def _app_key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, data_dir.rstrip("/")
+def _app_key(spark: SparkSession, data_dir: str) -> tuple:
+    """What derived tables depend on: the application, the folder and the state of its rating files."""
+    changes = fingerprint(spark, table_path(data_dir, "rating_rows"))
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), changes
 
 
 def rating_inputs(spark: SparkSession, data_dir: str) -> RatingInputs:

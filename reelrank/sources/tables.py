@@ -47,6 +47,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def text_options(header: bool = True, sep: str = ",", multi_line: bool = False) -> dict[str, str]:
+    """How landing files are written: quoted fields may hold separators and doubled quotes.
+
+    ``multi_line`` also allows line breaks in them, at the price that one
+    task reads a whole file.
+    """
+    return {"header": str(header).lower(), "sep": sep, "escape": '"', "multiLine": str(multi_line).lower()}
+
+
 def read_ratings_text(
     spark: SparkSession,
     path: str,
@@ -54,6 +63,7 @@ def read_ratings_text(
     header: bool = True,
     sep: str = ",",
     infer_schema: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read rating landing lines exactly as stored.
 
@@ -65,14 +75,7 @@ def read_ratings_text(
     """
     reader = spark.read.format(file_format)
     if file_format in ("csv", "text"):
-        reader = (
-            reader.option("header", str(header).lower())
-            .option("sep", sep)
-            .option("inferSchema", str(infer_schema).lower())
-            # Quoted fields may hold commas, apostrophes and line breaks.
-            .option("multiLine", "true")
-            .option("escape", '"')
-        )
+        reader = reader.options(**text_options(header, sep, multi_line)).option("inferSchema", str(infer_schema).lower())
     return reader.load(path)
 
 

@@ -10,7 +10,6 @@ directory, because in local mode the driver is the only executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -58,25 +57,26 @@ def join_path(base: str, *parts: str) -> str:
     return out
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None when it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and the file system that holds it, local or remote."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder written by Spark is complete (has _SUCCESS)."""
-    marker = join_path(path, "_SUCCESS")
-    local = local_path(marker)
-    if local is not None:
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(marker)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    marker, file_system = _file_system(spark, join_path(path, "_SUCCESS"))
+    return bool(file_system.exists(marker))
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, files and latest change of a table, to notice when its files change."""
+    table, file_system = _file_system(spark, path)
+    if not file_system.exists(table):
+        return 0, 0, 0
+    size = file_system.getContentSummary(table)
+    changed = max((status.getModificationTime() for status in file_system.listStatus(table)), default=0)
+    return size.getLength(), size.getFileCount(), changed
 
 
 def materialise(df, label: str):

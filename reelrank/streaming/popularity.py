@@ -1,12 +1,9 @@
 """Running rating counts per title while landing files stream in.
 
-Copies of a re-delivered line carry the same ``ingested_at``, and files
-arrive in landing order, so de-duplication only has to remember a line key
-until the ``ingested_at`` watermark passes it
-(``dropDuplicatesWithinWatermark``): the de-duplication state stays bounded
-while the per-title counts live in checkpointed aggregation state.  Late
-*ratings* (old ``rated_at``) are counted in full: the watermark is on
-landing time, not on rating time.
+The keys of counted lines and the counts per title are checkpointed state,
+so a line counts once however late it or its copy lands.  No watermark
+removes keys: at scale, keep the state on disk
+(``spark.sql.streaming.stateStore.providerClass`` with the RocksDB provider).
 
 Each micro-batch emits the titles whose count changed; they are appended to
 the popularity table with the batch id, and :func:`current_popularity`
@@ -23,11 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.streaming.ingest import read_landing_stream
 
 
-def title_counts(lines: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
+def title_counts(lines: DataFrame) -> DataFrame:
     """Streaming counts of distinct lines per exact title."""
-    distinct_lines = lines.withWatermark("ingested_at", dedup_delay).dropDuplicatesWithinWatermark(
-        ["file_name", "line_no"]
-    )
+    distinct_lines = lines.dropDuplicates(["file_name", "line_no"])
     return distinct_lines.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -39,11 +34,10 @@ def start_popularity_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
-    dedup_delay: str = "1 day",
 ) -> StreamingQuery:
     """Start the popularity stream writing updated counts to ``table_path``."""
     lines = read_landing_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
-    counts = title_counts(lines, dedup_delay)
+    counts = title_counts(lines)
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_path)
