@@ -9,14 +9,10 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.draws import hash32
-from reelrank.operators.indexing import dense_index
-from reelrank.operators.topk import CHUNK_ITEMS
 
 
 def distinct_items(df: DataFrame, item_col: str = "item_id") -> DataFrame:
@@ -74,36 +70,8 @@ def unseen_items(
     )
 
 
-# Rows emitted per Arrow batch by the pair expansion.
-EMIT_ROWS = 1_000_000
-
-
-def _pair_emitter(ids_bc, emit_rows: int = EMIT_ROWS):
-    """Per-partition pair expansion for ``mapInPandas``, shipped by value.
-
-    It uses numpy and pandas only, so the executors need no import of this
-    package.
-    """
-
-    def emit(batches):
-        ids = ids_bc.value
-        users, items, held = [], [], 0
-        for pdf in batches:
-            for user, seen in zip(pdf["user_id"].to_numpy(), pdf["seen"]):
-                keep = ids
-                if seen is not None and len(seen):
-                    keep = ids[~np.isin(ids, np.asarray(seen, dtype=np.int64), assume_unique=True)]
-                if keep.shape[0]:
-                    users.append(np.full(keep.shape[0], user, dtype=np.int64))
-                    items.append(keep)
-                    held += keep.shape[0]
-                if held >= emit_rows:
-                    yield pd.DataFrame({"user_id": np.concatenate(users), "item_id": np.concatenate(items)})
-                    users, items, held = [], [], 0
-        if held:
-            yield pd.DataFrame({"user_id": np.concatenate(users), "item_id": np.concatenate(items)})
-
-    return emit
+# Item ids that one row carries while pairs are built.
+ITEMS_PER_BLOCK = 10_000
 
 
 def unseen_pairs(users_seen: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -111,28 +79,19 @@ def unseen_pairs(users_seen: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     ``users_seen`` has ``(user_id, item_id)`` rows: the users to expand and
     the items to hide for each.  The output is the whole grid by
-    definition; it is emitted in place, user by user, from a broadcast chunk
-    of catalogue ids, so the grid is never shuffled or joined.
+    definition.  Each user meets every block of item ids once, and pairs are
+    expanded from what the user has not seen of the block, so the grid itself
+    is never shuffled.
     """
-    spark = users_seen.sparkSession
-    seen_sets = users_seen.groupBy("user_id").agg(F.collect_set("item_id").alias("seen"))
-    items = catalogue.select(F.col("item_id").cast("bigint")).distinct()
-    n_items = items.count()
-    schema = "user_id long, item_id long"
-    if n_items == 0:
-        return spark.createDataFrame([], schema)
-    n_chunks = -(-n_items // CHUNK_ITEMS)
-    if n_chunks > 1:
-        items = dense_index(items, [F.col("item_id").asc()], "_pos").withColumn(
-            "_chunk", (F.col("_pos") / F.lit(CHUNK_ITEMS)).cast("long")
-        )
-    parts = []
-    for chunk_no in range(n_chunks):
-        chunk = items if n_chunks == 1 else items.where(F.col("_chunk") == chunk_no)
-        ids = np.sort(chunk.select("item_id").toPandas()["item_id"].to_numpy(dtype=np.int64))
-        ids_bc = spark.sparkContext.broadcast(ids)
-        parts.append(seen_sets.mapInPandas(_pair_emitter(ids_bc, EMIT_ROWS), schema))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    items = distinct_items(catalogue).select(F.col("item_id").cast("bigint"))
+    blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
+    block = F.pmod(F.hash(F.col("item_id").cast("bigint")), F.lit(blocks)).alias("block")
+    offered = items.groupBy(block).agg(F.collect_list("item_id").alias("offered"))
+    seen = users_seen.groupBy("user_id", block).agg(F.collect_set(F.col("item_id").cast("bigint")).alias("seen"))
+    users = distinct_users(users_seen).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    unseen = F.array_except("offered", F.coalesce("seen", F.array().cast("array<bigint>")))
+    return (
+        users.join(seen, ["user_id", "block"], "left")
+        .join(offered, "block")
+        .select(F.col("user_id").cast("bigint"), F.explode(unseen).alias("item_id"))
+    )

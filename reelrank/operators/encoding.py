@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.parse import parse_rating, parse_user_id
 from reelrank.operators.indexing import dense_index
-from reelrank.operators.joins import broadcast_if_small
 
 INTERACTION_COLUMNS = ["user_id", "item_id", "title", "rating", "rated_at", "file_name", "line_no"]
 
@@ -53,19 +52,22 @@ def encode_items(
 ) -> DataFrame:
     """Append the dictionary id of each line's exact title.
 
-    A title missing from the dictionary gets a null id (a left join never
-    drops a line).
+    A title missing from the dictionary is an error; a null title has a null
+    id.
     """
-    lookup = broadcast_if_small(
-        dictionary.select(F.col("title").alias(title_col), F.col("item_id").alias(id_col))
-    )
-    return lines.join(lookup, title_col, "left").select(*lines.columns, id_col)
+    lookup = dictionary.select(F.col("title").alias(title_col), F.col("item_id").alias("_found"))
+    unknown = F.raise_error(F.concat(F.lit("title not in the item dictionary: "), F.col(title_col)))
+    found = F.when(F.col("_found").isNotNull() | F.col(title_col).isNull(), F.col("_found")).otherwise(unknown.cast("bigint"))
+    return lines.join(lookup, title_col, "left").select(*lines.columns, found.alias(id_col))
 
 
 def decode_items(ids: DataFrame, dictionary: DataFrame, id_col: str = "item_id") -> DataFrame:
-    """Map each distinct item id in ``ids`` back to its title."""
-    distinct_ids = ids.select(F.col(id_col).alias("item_id")).distinct()
-    return distinct_ids.join(dictionary.select("item_id", "title"), "item_id", "inner")
+    """Map each distinct item id in ``ids`` back to its title; an unknown id is an error."""
+    distinct_ids = ids.select(F.col(id_col).alias("item_id")).where("item_id is not null").distinct()
+    lookup = dictionary.select("item_id", F.struct("title").alias("_entry"))
+    unknown = F.raise_error(F.concat(F.lit("item id not in the item dictionary: "), F.col("item_id").cast("string")))
+    title = F.when(F.col("_entry").isNotNull(), F.col("_entry.title")).otherwise(unknown.cast("string"))
+    return distinct_ids.join(lookup, "item_id", "left").select("item_id", title.alias("title"))
 
 
 def load_ratings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

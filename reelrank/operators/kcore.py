@@ -15,7 +15,7 @@ written under ``state_dir`` so that an interrupted run resumes from its last
 completed round -- which also keeps the plan from growing round by round.
 Small per-round degree tables are only persisted.  Several thresholds can
 run side by side in the same rounds (a sweep).  The surviving rows are the
-input rows whose (user, item) pair survived.
+input rows whose user and item both survived.
 """
 
 from __future__ import annotations
@@ -194,7 +194,11 @@ def kcore_filter(
     """
     edges = interaction_edges(df, user_col, item_col)
     final, rounds = kcore_edges(edges, k, user_col, item_col, max_rounds, state_dir)
-    rows = df.join(final.select(user_col, item_col), [user_col, item_col], "left_semi").select(*df.columns)
+    # A row is in the core exactly when both its user and its item are.
+    rows = df
+    for column in (user_col, item_col):
+        rows = rows.join(final.select(column).distinct(), column, "left_semi")
+    rows = rows.select(*df.columns)
     return KCoreResult(rows=rows, rounds=rounds, edges=final)
 
 

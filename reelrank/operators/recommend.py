@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.vectors import dot
 from reelrank.operators.candidates import distinct_items, seen_items
 from reelrank.operators.factors import FactorModel
-from reelrank.operators.joins import broadcast_if_small
 from reelrank.operators.splitting import TRAIN
 from reelrank.operators.topk import TOPK_SCHEMA, top_k_unseen
 
@@ -26,8 +26,7 @@ def recommend_all_users(model: FactorModel, split_df: DataFrame, k: int = 100) -
 
 def with_titles(recs: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Attach the dictionary title of each recommended item."""
-    titles = broadcast_if_small(dictionary.select("item_id", "title"))
-    return recs.join(titles, "item_id", "left")
+    return recs.join(dictionary.select("item_id", "title"), "item_id", "left")
 
 
 def recommend_for_user(
@@ -42,13 +41,23 @@ def recommend_for_user(
 
     Candidates are ``catalogue`` (default: items of ``interactions``) with
     factors; everything the user rated in ``interactions`` is hidden.  Empty
-    when the user has no factors.
+    when the user has no factors.  Only the user's own vector goes to the
+    driver; items are scored where they are stored.
     """
-    spark = interactions.sparkSession
-    users = spark.createDataFrame([(int(user_id),)], "user_id long")
-    seen = seen_items(interactions, user_id)
-    cands = distinct_items(interactions) if catalogue is None else catalogue
-    recs = top_k_unseen(users, seen, cands, model, k=n)
+    own = model.user_factors.where(F.col("id") == int(user_id)).select("features").first()
+    vector = F.array(*[F.lit(float(x)) for x in own["features"]]) if own else F.lit(None).cast("array<double>")
+    catalogue = distinct_items(interactions) if catalogue is None else catalogue
+    best = (
+        model.item_factors.select(F.col("id").alias("item_id"), dot("features", vector).alias("prediction"))
+        .where(F.col("prediction").isNotNull())
+        .join(catalogue.select("item_id"), "item_id", "left_semi")
+        .join(seen_items(interactions, user_id), "item_id", "left_anti")
+        .orderBy(F.col("prediction").desc(), "item_id")
+        .limit(n)
+        .withColumn("user_id", F.lit(int(user_id)).cast("bigint"))
+    )
+    order = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), "item_id")
+    recs = best.withColumn("rank", F.row_number().over(order))
     return with_titles(recs, dictionary).select("user_id", "rank", "item_id", "title", "prediction")
 
 

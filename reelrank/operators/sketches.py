@@ -4,10 +4,8 @@
   per-task sketches, never an exact distinct shuffle.
 * degree quantiles: Greenwald-Khanna summaries (``percentile_approx``) over
   the per-user degree table, rank error 1/accuracy.
-* heavy hitters: a partially aggregated count per title (each task
-  pre-counts its titles before the shuffle, so a blockbuster costs one row
-  per task), filtered against the total.  Counts are exact, which is within
-  any error bound, and every title above the threshold is reported.
+* heavy hitters: a frequent-items sketch (``approx_top_k``) per task, merged
+  in one pass together with the row count; no shuffle by title.
 """
 
 from __future__ import annotations
@@ -56,9 +54,17 @@ def approx_degree_quantiles(
 
 
 def approx_top_titles(lines: DataFrame, share: float = 0.01, title_col: str = "title") -> DataFrame:
-    """Titles holding at least ``share`` of all rows, with their row counts."""
-    total = lines.count()
-    counts = lines.groupBy(F.col(title_col).alias("title")).agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= F.lit(total * float(share))).select(
-        "title", F.col("n").cast("double").alias("n_est")
+    """Titles holding at least ``share`` of all rows, with estimated row counts.
+
+    Estimates are off by far less than a tenth of ``share`` of the rows;
+    titles that hold between nine tenths of ``share`` and ``share`` may appear.
+    """
+    wanted, tracked = int(2 / share), min(1_000_000, int(200 / share))
+    found = lines.select(F.col(title_col).alias("title")).agg(
+        F.expr(f"approx_top_k(title, {wanted}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    return (
+        found.select(F.explode("top").alias("top"), "total")
+        .where(F.col("top.count") >= F.col("total") * F.lit(0.95 * share))
+        .select(F.col("top.item").alias("title"), F.col("top.count").cast("double").alias("n_est"))
     )

@@ -1,21 +1,18 @@
 """Exact top-k unseen items per user without materialising the user-item grid.
 
 Scoring every user against every item is the work that top-k needs, but
-emitting those pairs as rows (users x items, hundreds of millions at modest
-scale) and sorting them is not.  Instead:
-
-* Each user row carries its factor vector, the set of items to hide (its
-  seen items, one bounded ``collect_set`` per user) and its own ``k``.
-* Candidate item factors are shipped to the executors in chunks of at most
-  ``CHUNK_ITEMS`` items (a size-checked broadcast of a dense matrix).
-* ``mapInPandas`` scores a block of users against a chunk with one matrix
-  product, masks hidden items, and keeps the best ``k`` per user: ties go to
-  the smallest item id, exactly.
-* With several chunks, the per-chunk lists (k rows each) are merged by a
-  window over at most ``k * chunks`` rows per user.
-
-Users are spread over tasks by Spark, so the work scales with the number of
-users and no task ever holds more than one chunk of item factors.
+emitting those pairs as rows and sorting them is not.  Users and items are
+each dealt into blocks of bounded size by a hash of their id, and every pair
+of a user block and an item block meets in one task:
+
+* a user row carries its factor vector, its own ``k`` and the seen items of
+  that item block, so a long history is spread over blocks;
+* the task scores its users with matrix products, masks seen items and keeps
+  the best ``k`` per user: ties go to the smallest item id, exactly;
+* the lists of all item blocks are merged by a window over at most ``k``
+  rows per user and block.
+
+All factors stay in distributed tables; none pass through the driver.
 """
 
 from __future__ import annotations
@@ -26,79 +23,51 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.factors import FactorModel
-from reelrank.operators.indexing import dense_index
 
-# Items per broadcast chunk: rank-10 float64 factors for a million items
-# take 80 MB on each executor.
-CHUNK_ITEMS = 1_000_000
-# Scores held in memory at once per task (users x items of one block).
+# Rank-10 factors of so many items take 8 MB of a task.
+ITEMS_PER_BLOCK = 100_000
+USERS_PER_BLOCK = 10_000
+# Scores held in memory at once per task.
 BLOCK_SCORES = 4_000_000
 
 TOPK_SCHEMA = "user_id long, rank int, item_id long, prediction double"
 
 
-def _scorer(ids_bc, mat_bc, block_scores: int = BLOCK_SCORES):
-    """The per-partition scoring function for ``mapInPandas``.
+def _scorer(block_scores: int):
+    """The function for a user block and an item block.
 
     Everything it runs is defined inside it (numpy and pandas only), so it
     is shipped to the executors by value and needs no import of this
     package there.
     """
 
-    def top_rows(scores, ids, k):
+    def best(scores, ids, k):
         """Best ``k`` finite scores of one row, ties by smallest id (ids ascending)."""
-        finite = np.isfinite(scores)
-        take = min(k, int(finite.sum()))
+        take = min(k, int(np.isfinite(scores).sum()))
         if take <= 0:
-            return np.empty(0, dtype=np.int64), np.empty(0)
-        if take < scores.shape[0]:
-            part = np.argpartition(-scores, take - 1)[:take]
-            cand = np.nonzero(scores >= scores[part].min())[0]
-        else:
-            cand = np.nonzero(finite)[0]
-        chosen = cand[np.lexsort((cand, -scores[cand]))[:take]]
+            return ids[:0], scores[:0]
+        least = np.partition(scores, len(scores) - take)[len(scores) - take]
+        candidates = np.flatnonzero(scores >= least)
+        chosen = candidates[np.lexsort((candidates, -scores[candidates]))[:take]]
         return ids[chosen], scores[chosen]
 
-    def score(batches):
-        ids = ids_bc.value
-        mat = mat_bc.value
-        m = ids.shape[0]
-        block = max(1, block_scores // max(1, m))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            users = pdf["user_id"].to_numpy()
-            ks = pdf["k"].to_numpy()
-            feats = np.vstack([np.asarray(f, dtype=np.float64) for f in pdf["features"]])
-            seen_col = pdf["seen"]
-            out_u, out_r, out_i, out_p = [], [], [], []
-            for start in range(0, len(pdf), block):
-                stop = min(len(pdf), start + block)
-                scores = feats[start:stop] @ mat.T
-                for row in range(stop - start):
-                    seen = seen_col.iat[start + row]
-                    if seen is not None and len(seen):
-                        seen = np.asarray(seen, dtype=np.int64)
-                        pos = np.searchsorted(ids, seen)
-                        hit = pos < m
-                        hit[hit] = ids[pos[hit]] == seen[hit]
-                        scores[row, pos[hit]] = -np.inf
-                    top_ids, top_scores = top_rows(scores[row], ids, int(ks[start + row]))
-                    n = top_ids.shape[0]
-                    if n:
-                        out_u.append(np.full(n, users[start + row], dtype=np.int64))
-                        out_r.append(np.arange(1, n + 1, dtype=np.int32))
-                        out_i.append(top_ids)
-                        out_p.append(top_scores)
-            if out_u:
-                yield pd.DataFrame(
-                    {
-                        "user_id": np.concatenate(out_u),
-                        "rank": np.concatenate(out_r),
-                        "item_id": np.concatenate(out_i),
-                        "prediction": np.concatenate(out_p),
-                    }
-                )
+    def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(users) and len(items):
+            items = items.sort_values("item_id")
+            ids = items["item_id"].to_numpy()
+            factors = np.vstack(items["features"]).astype(np.float64)
+            step = max(1, block_scores // len(ids))
+            for start in range(0, len(users), step):
+                rows = users.iloc[start : start + step]
+                scores = np.vstack(rows["features"]).astype(np.float64) @ factors.T
+                for row, user, k, seen in zip(scores, rows["user_id"], rows["k"], rows["seen"]):
+                    if seen is not None:
+                        row[np.isin(ids, np.asarray(seen, dtype=np.int64))] = -np.inf
+                    top, predictions = best(row, ids, k)
+                    found.append((np.full(len(top), user), np.arange(1, len(top) + 1), top, predictions))
+        columns = [np.concatenate(x) for x in zip(*found)] if found else [[]] * 4
+        return pd.DataFrame(dict(zip(("user_id", "rank", "item_id", "prediction"), columns)))
 
     return score
 
@@ -118,47 +87,36 @@ def top_k_unseen(
     factors are skipped, as are users without factors).  Returns
     ``(user_id, rank, item_id, prediction)`` with ranks 1..min(k, unseen).
     """
-    spark = users.sparkSession
     if k is not None:
         users = users.select("user_id").withColumn("k", F.lit(int(k)))
     users = users.groupBy("user_id").agg(F.max("k").cast("int").alias("k")).where(F.col("k") > 0)
-    seen_sets = seen.groupBy("user_id").agg(F.collect_set("item_id").alias("seen"))
+    item_blocks = max(1, -(-model.item_factors.count() // ITEMS_PER_BLOCK))
+    # At least two blocks a core, so that few users still keep the cluster busy.
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    user_blocks = max(2 * cores, -(-model.user_factors.count() // USERS_PER_BLOCK))
+
+    item_block = F.pmod(F.hash("item_id"), F.lit(item_blocks)).alias("item_block")
+    hidden = seen.select("user_id", "item_id", item_block).groupBy("user_id", "item_block")
     user_rows = (
         users.join(model.user_factors.select(F.col("id").alias("user_id"), "features"), "user_id")
-        .join(seen_sets, "user_id", "left")
-        .select("user_id", "k", "features", "seen")
+        .withColumn("item_block", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))))
+        .join(hidden.agg(F.collect_set("item_id").alias("seen")), ["user_id", "item_block"], "left")
+        .withColumn("user_block", F.pmod(F.hash("user_id"), F.lit(user_blocks)))
     )
-    items = (
-        candidates.select("item_id")
-        .distinct()
-        .join(model.item_factors.select(F.col("id").alias("item_id"), "features"), "item_id")
+    item_rows = (
+        model.item_factors.select(F.col("id").alias("item_id"), "features")
+        .join(candidates.select("item_id"), "item_id", "left_semi")
+        .select("item_id", "features", item_block)
+        .withColumn("user_block", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))))
     )
-    n_items = items.count()
-    if n_items == 0:
-        return spark.createDataFrame([], TOPK_SCHEMA)
-    n_chunks = -(-n_items // CHUNK_ITEMS)
-    if n_chunks > 1:
-        items = dense_index(items, [F.col("item_id").asc()], "_pos").withColumn(
-            "_chunk", (F.col("_pos") / F.lit(CHUNK_ITEMS)).cast("long")
-        )
-    parts = []
-    for chunk in range(n_chunks):
-        rows = items if n_chunks == 1 else items.where(F.col("_chunk") == chunk)
-        local = rows.select("item_id", "features").orderBy("item_id").toPandas()
-        ids = local["item_id"].to_numpy(dtype=np.int64)
-        mat = np.vstack([np.asarray(f, dtype=np.float64) for f in local["features"]])
-        ids_bc = spark.sparkContext.broadcast(ids)
-        mat_bc = spark.sparkContext.broadcast(mat)
-        parts.append(user_rows.mapInPandas(_scorer(ids_bc, mat_bc), TOPK_SCHEMA))
-    if n_chunks == 1:
-        return parts[0]
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    best = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("item_id").asc())
+    place = ["user_block", "item_block"]
+    lists = user_rows.groupBy(*place).cogroup(item_rows.groupBy(*place)).applyInPandas(_scorer(BLOCK_SCORES), TOPK_SCHEMA)
+    if item_blocks == 1:
+        return lists
+    order = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("item_id").asc())
     return (
-        merged.join(users, "user_id")
-        .withColumn("rank", F.row_number().over(best))
+        lists.withColumn("rank", F.row_number().over(order))
+        .join(users, "user_id")
         .where(F.col("rank") <= F.col("k"))
-        .select("user_id", F.col("rank").cast("int"), "item_id", "prediction")
+        .select("user_id", "rank", "item_id", "prediction")
     )

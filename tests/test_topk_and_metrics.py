@@ -90,7 +90,7 @@ def test_report_has_every_cutoff_and_zero_rows_without_hits(spark):
     assert all(r["precision"] == 0 and r["ndcg"] == 0 and r["rmse"] == 1.5 for r in report)
 
 
-def test_chunked_item_factors_give_the_same_lists(spark, monkeypatch):
+def test_many_blocks_give_the_same_lists(spark, monkeypatch):
     from reelrank.operators import topk
 
     rng = random.Random(4)
@@ -101,7 +101,9 @@ def test_chunked_item_factors_give_the_same_lists(spark, monkeypatch):
     users_df = spark.createDataFrame(list(ks.items()), "user_id long, k int")
     seen_df = spark.createDataFrame([(u, i) for u, s in seen.items() for i in s], "user_id long, item_id long")
     cand_df = spark.createDataFrame([(i,) for i in items], "item_id long")
-    monkeypatch.setattr(topk, "CHUNK_ITEMS", 8)
+    monkeypatch.setattr(topk, "ITEMS_PER_BLOCK", 8)
+    monkeypatch.setattr(topk, "USERS_PER_BLOCK", 2)
+    monkeypatch.setattr(topk, "BLOCK_SCORES", 10)
     got = top_k_unseen(users_df, seen_df, cand_df, _model(spark, users, items)).collect()
     assert sorted(tuple(r) for r in got) == brute_force(users, items, seen, list(items), ks)
 
@@ -114,6 +116,22 @@ def test_unseen_pairs_is_the_whole_grid_minus_seen(spark, monkeypatch):
     users_seen = spark.createDataFrame(seen, "user_id long, item_id long")
     want = sorted((u, i) for u in (1, 2, 3) for i in range(10, 15) if (u, i) not in seen)
     assert sorted(tuple(r) for r in candidates.unseen_pairs(users_seen, catalogue).collect()) == want
-    monkeypatch.setattr(candidates, "CHUNK_ITEMS", 2)
-    monkeypatch.setattr(candidates, "EMIT_ROWS", 3)
+    monkeypatch.setattr(candidates, "ITEMS_PER_BLOCK", 2)
     assert sorted(tuple(r) for r in candidates.unseen_pairs(users_seen, catalogue).collect()) == want
+
+
+def test_one_user_gets_the_same_list_as_among_all_users(spark):
+    from reelrank.operators.recommend import recommend_for_user
+
+    rng = random.Random(8)
+    users = {u: [rng.randrange(4) for _ in range(3)] for u in range(5)}
+    items = {i: [rng.randrange(4) for _ in range(3)] for i in range(40)}
+    seen = {u: set(rng.sample(list(items), 12)) for u in range(5)}
+    rated = spark.createDataFrame([(u, i) for u, s in seen.items() for i in s], "user_id long, item_id long")
+    titles = spark.createDataFrame([(i, f"Film {i}") for i in items], "item_id long, title string")
+    offered = sorted(set().union(*seen.values()))
+    got = recommend_for_user(_model(spark, users, items), rated, titles, 3, 6).collect()
+    want = brute_force(users, items, seen, offered, {3: 6})
+    assert sorted((r["user_id"], r["rank"], r["item_id"], r["prediction"]) for r in got) == want
+    assert all(r["title"] == f"Film {r['item_id']}" for r in got)
+    assert recommend_for_user(_model(spark, users, items), rated, titles, 99, 6).count() == 0
