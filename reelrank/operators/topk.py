@@ -63,7 +63,8 @@ def _scorer(block_scores: int):
                 scores = np.vstack(rows["features"]).astype(np.float64) @ factors.T
                 for row, user, k, seen in zip(scores, rows["user_id"], rows["k"], rows["seen"]):
                     if seen is not None:
-                        row[np.isin(ids, np.asarray(seen, dtype=np.int64))] = -np.inf
+                        places = np.minimum(np.searchsorted(ids, seen), len(ids) - 1)
+                        row[places[ids[places] == seen]] = -np.inf
                     top, predictions = best(row, ids, k)
                     found.append((np.full(len(top), user), np.arange(1, len(top) + 1), top, predictions))
         columns = [np.concatenate(x) for x in zip(*found)] if found else [[]] * 4
