@@ -70,17 +70,13 @@ def decode_items(ids: DataFrame, dictionary: DataFrame, id_col: str = "item_id")
     return distinct_ids.join(lookup, "item_id", "left").select("item_id", title.alias("title"))
 
 
-def load_ratings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Type the landing lines and attach the dense item index.
+def typed_interactions(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Typed lines with the item id of their title, one row per line, repeats included.
 
-    Returns ``(interactions, dictionary)``.  Interactions keep one row per
-    line, repeats included, with columns ``user_id, item_id, title, rating,
-    rated_at, file_name, line_no``.  Lines with a null user or rating are kept
-    here (they count toward the index); see :func:`usable_interactions`.
+    Lines with a null user or rating are kept here (they count toward the
+    index); see :func:`usable_interactions`.
     """
-    dictionary = fit_item_index(lines)
-    typed = encode_items(cast_ratings(lines), dictionary)
-    return typed.select(*INTERACTION_COLUMNS), dictionary
+    return encode_items(cast_ratings(lines), dictionary).select(*INTERACTION_COLUMNS)
 
 
 def usable_interactions(interactions: DataFrame) -> DataFrame:

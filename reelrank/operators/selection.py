@@ -2,31 +2,28 @@
 
 Per-user and per-item operations (hold-out splits, within-group sampling)
 keep or hold out an exact number of rows per group, chosen by a seeded
-32-bit hash.  The natural plan is ``row_number()`` over a window partitioned
-by the group, but that sends every row of a group to one task: a bulk
-account or a blockbuster title holding a third of the data would make one
-task sort a third of the data.
+32-bit hash.  A plain ``row_number()`` over the group would send all of its
+rows to one task, and a bulk account or a blockbuster title can hold a third
+of the data.
 
-:func:`flag_smallest_per_group` therefore measures the largest group first.
-When every group is small it uses the window.  Otherwise it builds a
-histogram of each group's hash values in 2^b buckets (partial aggregation,
-so hot groups cost nothing extra), finds the one bucket per group where the
-cut falls, and ranks rows only inside (group, bucket) cells, whose size is
-bounded by the bucket width.  Both plans give identical results.
+:func:`flag_smallest_per_group` therefore ranks rows within cells: equal
+slices of the hash range, as many as the group's own size calls for.  A
+group that fits one cell is ranked as a whole.  For the others, the row
+counts of the cells tell how many rows are still to be taken when a cell
+begins.  Both helper tables hold large groups only, so they are small beside
+the rows, which are shuffled once, by group and cell.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups up to this many rows are ranked with one window partition each.
-WINDOW_GROUP_ROWS = 2_000_000
-# Target rows per (group, bucket) cell in the histogram plan.
+# Rows that one cell, and so one sort, holds on average at most.
 CELL_ROWS = 100_000
+HASH_RANGE = 2**32
 
 
 def flag_smallest_per_group(
@@ -36,57 +33,41 @@ def flag_smallest_per_group(
     tie_cols: list[str],
     count_to_take: Callable[[Column], Column],
     flag_col: str,
-    max_window_rows: int | None = None,
-    cell_rows: int = CELL_ROWS,
+    cell_rows: int | None = None,
 ) -> DataFrame:
     """Add boolean ``flag_col``: true for the t smallest rows of each group.
 
     Rows are ordered by ``(hash_key, *tie_cols)`` where ``hash_key`` is an
     unsigned 32-bit value (see :func:`reelrank.functions.draws.hash32`), and
-    ``t = count_to_take(n)`` for a group of ``n`` rows.
+    ``t = count_to_take(n)`` for a group of ``n`` rows.  Rows without a group
+    form one of their own.
     """
-    limit = WINDOW_GROUP_ROWS if max_window_rows is None else max_window_rows
+    cell_rows = cell_rows or CELL_ROWS
+    one = F.count(F.lit(1))
     keyed = df.withColumn("_hkey", hash_key)
-    sizes = keyed.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest <= limit:
-        return _flag_with_window(keyed, group_col, tie_cols, count_to_take, flag_col)
-    return _flag_with_histogram(keyed, sizes, group_col, tie_cols, count_to_take, flag_col, largest, cell_rows)
-
-
-def _flag_with_window(keyed, group_col, tie_cols, count_to_take, flag_col):
-    by_group = Window.partitionBy(group_col)
-    ordered = by_group.orderBy("_hkey", *tie_cols)
-    return (
-        keyed.withColumn("_n", F.count(F.lit(1)).over(by_group))
-        .withColumn("_rn", F.row_number().over(ordered))
-        .withColumn(flag_col, F.col("_rn") <= count_to_take(F.col("_n")))
-        .drop("_hkey", "_n", "_rn")
+    large = (
+        keyed.groupBy(F.col(group_col).alias("_large"))
+        .agg(one.alias("_size"))
+        .where(F.col("_size") > cell_rows)
+        .withColumn("_cells", F.ceil(F.col("_size") / cell_rows))
     )
-
-
-def _flag_with_histogram(keyed, sizes, group_col, tie_cols, count_to_take, flag_col, largest, cell_rows):
-    bits = min(32, max(0, math.ceil(math.log2(max(1.0, largest / cell_rows)))))
-    shift = 32 - bits
-    rows = keyed.withColumn("_bucket", F.shiftright("_hkey", shift))
-    hist = rows.groupBy(group_col, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(group_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    cells = (
-        hist.join(sizes, group_col)
-        .withColumn("_take", count_to_take(F.col("_n")))
-        .withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-        .withColumn("_need", F.col("_take") - F.col("_before"))
-        .select(group_col, "_bucket", "_c", "_need")
+    cell = F.floor(F.col("_hkey") * F.col("_cells") / HASH_RANGE)
+    rows = keyed.join(large, F.col(group_col).eqNullSafe(F.col("_large")), "left").withColumn(
+        "_cell", F.coalesce(cell, F.lit(0))
+    )
+    earlier = Window.partitionBy("_of").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    still_to_take = (
+        rows.where(F.col("_size").isNotNull())
+        .groupBy(F.col(group_col).alias("_of"), F.col("_cell").alias("_at"))
+        .agg(one.alias("_rows"), F.max("_size").alias("_all"))
+        .select("_of", "_at", (count_to_take(F.col("_all")) - F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).alias("_left"))
     )
-    in_cell = Window.partitionBy(group_col, "_bucket").orderBy("_hkey", *tie_cols)
-    original = [c for c in keyed.columns if c != "_hkey"]
+    in_cell = Window.partitionBy(group_col, "_cell")
+    same_cell = F.col(group_col).eqNullSafe(F.col("_of")) & (F.col("_cell") == F.col("_at"))
+    # Only large groups have an entry there; any other is one cell, whose rows are its size.
+    take = F.when(F.col("_size").isNull(), count_to_take(one.over(in_cell))).otherwise(F.col("_left"))
     return (
-        rows.join(cells, [group_col, "_bucket"])
-        .withColumn(
-            flag_col,
-            F.when(F.col("_need") >= F.col("_c"), F.lit(True))
-            .when(F.col("_need") <= 0, F.lit(False))
-            .otherwise(F.row_number().over(in_cell) <= F.col("_need")),
-        )
-        .select(*original, flag_col)
+        rows.join(still_to_take, same_cell, "left")
+        .withColumn(flag_col, F.row_number().over(in_cell.orderBy("_hkey", *tie_cols)) <= take)
+        .select(*df.columns, flag_col)
     )

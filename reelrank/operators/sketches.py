@@ -17,22 +17,21 @@ from reelrank.operators.profile import degrees
 
 
 def approx_distinct_counts(
-    interactions: DataFrame,
+    typed: DataFrame,
     rsd: float = 0.01,
     user_col: str = "user_id",
-    item_col: str = "item_id",
     title_col: str = "title",
 ) -> DataFrame:
     """Estimated distinct users and items of usable rows, and titles of all rows.
 
-    ``interactions`` are typed lines, nulls included; users and items are
-    counted over rows with both a user id and a rating, titles over all rows,
-    in a single pass.
+    ``typed`` are typed lines, nulls included.  An item is an exact title, so
+    none needs an index.  Users and items are counted over rows with both a
+    user id and a rating, titles over all rows, in a single pass.
     """
     usable = F.col(user_col).isNotNull() & F.col("rating").isNotNull()
-    return interactions.agg(
+    return typed.agg(
         F.approx_count_distinct(F.when(usable, F.col(user_col)), rsd).cast("double").alias("users_est"),
-        F.approx_count_distinct(F.when(usable, F.col(item_col)), rsd).cast("double").alias("items_est"),
+        F.approx_count_distinct(F.when(usable, F.col(title_col)), rsd).cast("double").alias("items_est"),
         F.approx_count_distinct(title_col, rsd).cast("double").alias("titles_est"),
     )
 

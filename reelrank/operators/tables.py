@@ -9,7 +9,7 @@ atomically, so a failed attempt leaves no partial rows behind.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +24,7 @@ def read_if_exists(spark, path: str) -> DataFrame | None:
 def append_new_keys(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
     """Append rows of ``df`` whose ``keys`` are not yet stored at ``path``.
 
-    ``df`` must hold at most one row per key.  Returns the stored table.
+    Rows of ``df`` that share a new key are all appended.  Returns the stored table.
     """
     spark = df.sparkSession
     existing = read_if_exists(spark, path)
@@ -40,3 +40,9 @@ def overwrite(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return the stored table."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def build_once(spark, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, built and written first unless it is complete."""
+    stored = read_if_exists(spark, path)
+    return overwrite(build(), path) if stored is None else stored

@@ -3,9 +3,10 @@
 Several jobs start from the same derived tables.  Within one Spark
 application they are built once per state of a data folder and written: the typed
 interactions (the loader's output that every later step reads), the item
-dictionary and the prepared splits.  Later jobs read compact, columnar,
-well-split tables instead of re-parsing landing text, and reusing written
-tables is safe after executor loss.
+dictionary and the prepared splits.  Later jobs read compact, columnar
+tables instead of re-parsing landing text, and reusing written
+tables is safe after executor loss.  Where the session names a lasting work
+folder, later applications take up the same tables.
 """
 
 from __future__ import annotations
@@ -14,51 +15,82 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators.encoding import load_ratings, usable_interactions
+from reelrank.operators.encoding import fit_item_index, typed_interactions, usable_interactions
 from reelrank.operators.factors import FactorModel
 from reelrank.operators.splitting import train_rows
-from reelrank.operators.tables import overwrite
+from reelrank.operators.tables import build_once
 from reelrank.plans.prepare import Prepared, prepare_training_data
 from reelrank.plans.presets import Preset, read_preset
 from reelrank.plans.runs import fit_factors
 from reelrank.sources.tables import read_rating_lines, read_table, table_path
-from reelrank.storage import fingerprint, join_path, new_run_folder
+from reelrank.storage import fingerprint, is_lasting, join_path, new_run_folder, work_folder
 
 
 @dataclass
 class RatingInputs:
-    """Raw lines, typed interactions (all rows), usable rows and dictionary."""
+    """Typed interactions (all rows), usable rows and dictionary."""
 
-    lines: DataFrame
     interactions: DataFrame
     usable: DataFrame
     dictionary: DataFrame
 
 
+_DICTIONARIES: dict[tuple, DataFrame] = {}
 _INPUTS: dict[tuple, RatingInputs] = {}
 _PREPARED: dict[tuple, Prepared] = {}
 _MODELS: dict[tuple, FactorModel] = {}
 
 
+def _input_key(spark: SparkSession, data_dir: str) -> tuple:
+    """What derived tables depend on: the folder and the state of its rating files."""
+    return data_dir.rstrip("/"), fingerprint(spark, table_path(data_dir, "rating_rows"))
+
+
 def _app_key(spark: SparkSession, data_dir: str) -> tuple:
-    """What derived tables depend on: the application, the folder and the state of its rating files."""
-    changes = fingerprint(spark, table_path(data_dir, "rating_rows"))
-    return spark.sparkContext.applicationId, data_dir.rstrip("/"), changes
+    """The same within one application."""
+    return spark.sparkContext.applicationId, *_input_key(spark, data_dir)
+
+
+def preset_folder(spark: SparkSession, data_dir: str, label: str, settings: Preset) -> str:
+    """Where a preset's tables go; an unseeded preset draws anew each time and so starts afresh."""
+    if settings.seed is None:
+        return new_run_folder(spark, f"{label}-{settings.name}")
+    return work_folder(spark, f"{label}-{settings.name}", _input_key(spark, data_dir), settings)
+
+
+def item_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item dictionary of ``data_dir``'s lines, without typing the lines."""
+    key = _app_key(spark, data_dir)
+    if key not in _DICTIONARIES:
+        folder = work_folder(spark, "item-dictionary", _input_key(spark, data_dir))
+        _DICTIONARIES[key] = build_once(
+            spark,
+            join_path(folder, "dictionary"),
+            lambda: fit_item_index(read_rating_lines(spark, data_dir, ["title"])),
+        )
+    return _DICTIONARIES[key]
 
 
 def rating_inputs(spark: SparkSession, data_dir: str) -> RatingInputs:
     """Typed interactions and the item dictionary of ``data_dir``'s lines."""
     key = _app_key(spark, data_dir)
     if key not in _INPUTS:
-        lines = read_rating_lines(spark, data_dir)
-        interactions, dictionary = load_ratings(lines)
-        folder = new_run_folder(spark, "typed-interactions")
-        interactions = overwrite(interactions, join_path(folder, "interactions"))
-        dictionary = overwrite(dictionary, join_path(folder, "dictionary"))
-        _INPUTS[key] = RatingInputs(lines, interactions, usable_interactions(interactions), dictionary)
+        dictionary = item_dictionary(spark, data_dir)
+        folder = work_folder(spark, "typed-interactions", _input_key(spark, data_dir))
+        interactions = build_once(
+            spark,
+            join_path(folder, "interactions"),
+            lambda: typed_interactions(read_rating_lines(spark, data_dir), dictionary),
+        )
+        _INPUTS[key] = RatingInputs(interactions, usable_interactions(interactions), dictionary)
     return _INPUTS[key]
 
 
+def kcore_state(spark: SparkSession, data_dir: str, k: int) -> str | None:
+    """Where the rounds of the usable rows' k-core are kept for a rerun, if the session has a lasting folder."""
+    return work_folder(spark, "kcore", _input_key(spark, data_dir), k) if is_lasting(spark) else None
+
+
 def preset(spark: SparkSession, data_dir: str, name: str) -> Preset:
     """Settings of a named preset from ``data_dir``'s ``run_presets``."""
     return read_preset(read_table(spark, data_dir, "run_presets"), name)
@@ -70,16 +102,17 @@ def prepared_split(spark: SparkSession, data_dir: str, settings: Preset) -> Prep
     if settings.seed is not None and key in _PREPARED:
         return _PREPARED[key]
     inputs = rating_inputs(spark, data_dir)
-    out = join_path(new_run_folder(spark, f"prepared-{settings.name}"), "split")
+    folder = preset_folder(spark, data_dir, "prepared", settings)
     result = prepare_training_data(
         inputs.usable,
-        out,
+        join_path(folder, "split"),
         sampler=settings.sampler,
         sample_fraction=settings.sample_fraction,
         kcore_k=settings.kcore_k,
         splitter=settings.splitter,
         split_fraction=settings.split_fraction,
         seed=settings.seed,
+        state_dir=join_path(folder, "kcore_state") if is_lasting(spark) else None,
     )
     if settings.seed is not None:
         _PREPARED[key] = result
@@ -108,7 +141,7 @@ def usable_model(spark: SparkSession, data_dir: str, settings: Preset) -> Factor
     key = (*_app_key(spark, data_dir), settings, "usable")
     if settings.seed is not None and key in _MODELS:
         return _MODELS[key]
-    model = fit_factors(rating_inputs(spark, data_dir).usable, settings, new_run_folder(spark, "usable-model"))
+    model = fit_factors(rating_inputs(spark, data_dir).usable, settings, preset_folder(spark, data_dir, "usable-model", settings))
     if settings.seed is not None:
         _MODELS[key] = model
     return model

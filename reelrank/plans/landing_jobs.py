@@ -1,8 +1,8 @@
 """Jobs over landing lines: de-duplication, ingestion, quarantine, audit, merge.
 
 Each job takes ``(spark, data_dir)``; ``rating_rows`` stands for the landing
-files.  Jobs that write tables write them under a fresh run folder in the
-session's checkpoint root.
+files.  Ingestion adds to its tables in the session's lasting work folder, if
+it names one.  All other tables go to a fresh run folder in the checkpoint root.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from reelrank.operators import current, landing, profile
 from reelrank.operators.tables import overwrite
 from reelrank.plans.sql_common import RATINGS_PRELUDE
 from reelrank.sources.tables import read_rating_lines, read_table
-from reelrank.storage import join_path, new_run_folder
+from reelrank.storage import join_path, new_run_folder, work_folder
 
 
 def drop_redelivered_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def drop_redelivered_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    run_dir = new_run_folder(spark, "ingest")
+    run_dir = work_folder(spark, "ingest", data_dir.rstrip("/"))
     return landing.ingest_lines(
         read_rating_lines(spark, data_dir), join_path(run_dir, "ratings"), join_path(run_dir, "quarantine")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.operators import profile, sketches
 from reelrank.operators.encoding import cast_ratings, decode_items, encode_items
 from reelrank.operators.kcore import kcore_filter
-from reelrank.plans.context import rating_inputs
+from reelrank.plans.context import item_dictionary, rating_inputs
 from reelrank.plans.sql_common import KCORE_ROUNDS, RATINGS_PRELUDE
 from reelrank.sources.tables import read_rating_lines
 
@@ -35,13 +35,13 @@ def load_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_item_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item dictionary ``(item_id, title, n)``."""
-    return rating_inputs(spark, data_dir).dictionary
+    return item_dictionary(spark, data_dir)
 
 
 def encode_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw user, title and rating text of every line plus its item id."""
-    inputs = rating_inputs(spark, data_dir)
-    return encode_items(inputs.lines, inputs.dictionary).select("user_ref", "title", "rating", "item_id")
+    lines = read_rating_lines(spark, data_dir, ["user_ref", "title", "rating"])
+    return encode_items(lines, item_dictionary(spark, data_dir)).select("user_ref", "title", "rating", "item_id")
 
 
 def decode_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,17 +53,17 @@ def decode_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column count and column names of the raw lines."""
-    return profile.table_shape(read_rating_lines(spark, data_dir, spread=False))
+    return profile.table_shape(read_rating_lines(spark, data_dir))
 
 
 def preview_head_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any five raw lines."""
-    return profile.preview_head(read_rating_lines(spark, data_dir, spread=False), 5)
+    return profile.preview_head(read_rating_lines(spark, data_dir), 5)
 
 
 def preview_random_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten raw lines drawn uniformly at random, unseeded."""
-    return profile.preview_random(read_rating_lines(spark, data_dir, spread=False), 10)
+    return profile.preview_random(read_rating_lines(spark, data_dir), 10)
 
 
 def most_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def degree_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimates of distinct users, items and title spellings."""
-    return sketches.approx_distinct_counts(rating_inputs(spark, data_dir).interactions)
+    return sketches.approx_distinct_counts(cast_ratings(read_rating_lines(spark, data_dir, ["user_ref", "title", "rating"])))
 
 
 def approx_degree_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

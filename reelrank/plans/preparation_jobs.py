@@ -7,13 +7,17 @@ of the 'full' preset: user sample 0.8, K = 10, per-user split 0.8, seed 42.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import candidates, kcore, sampling, splitting
-from reelrank.plans.context import prepared_split, preset, rating_inputs
+from reelrank.plans.context import kcore_state, prepared_split, preset, rating_inputs
 from reelrank.plans.sql_common import KCORE_ROUNDS, RATINGS_PRELUDE, draw_sql, hash_sql
 
+LOG = logging.getLogger(__name__)
+
 P = 0.8
 SEED = 42
 K = 10
@@ -61,8 +65,10 @@ def kcore_items_pass_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kcore_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The K=10 core of the usable interactions."""
-    return kcore.kcore_filter(_usable(spark, data_dir), K).rows
+    """The K=10 core of the usable interactions; the number of rounds is logged."""
+    core = kcore.kcore_filter(_usable(spark, data_dir), K, state_dir=kcore_state(spark, data_dir, K))
+    LOG.info("k-core with K=%d took %d rounds", K, core.rounds)
+    return core.rows
 
 
 def kcore_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,15 @@ class Preset:
     seed: int | None
 
 
+# Columns of the presets table, in order.
+PRESET_SCHEMA = (
+    "preset string, sampler string, sample_fraction double, kcore_k int, splitter string, split_fraction double, "
+    "max_iter int, reg_param double, rank int, top_k int, serve_n int, seed bigint"
+)
+# Settings of an offline evaluation for a folder that comes without presets.
+STANDARD_PRESET = ("full", "user", 0.8, 10, "user_holdout", 0.8, 15, 0.01, 10, 100, 10, 42)
+
+
 def _opt(value, cast):
     return None if value is None else cast(value)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import candidates, metrics, recommend
 from reelrank.operators.factors import FactorModel, rmse, score_pairs, train_als
 from reelrank.operators.splitting import split_holdout, test_rows, train_rows
-from reelrank.operators.tables import overwrite
+from reelrank.operators.tables import build_once, overwrite
 from reelrank.plans.prepare import Prepared, prepare_training_data
 from reelrank.plans.presets import Preset
 from reelrank.storage import exists, join_path
@@ -43,12 +43,6 @@ class RunResult:
     top_titles: DataFrame | None
 
 
-def _stage(spark, path: str, build) -> DataFrame:
-    if exists(spark, path):
-        return spark.read.parquet(path)
-    return overwrite(build(), path)
-
-
 def fit_factors(train: DataFrame, settings: Preset, run_dir: str, seed: int | None = None) -> FactorModel:
     """Train (or reload) the factor tables of a run."""
     spark = train.sparkSession
@@ -112,7 +106,7 @@ def run_preset(
         model = fit_factors(train_rows(split_df), settings, run_dir, seed)
     err = test_rmse(model, split_df)
     if settings.top_k:
-        recs = _stage(
+        recs = build_once(
             spark,
             join_path(run_dir, "recommendations"),
             lambda: recommend.recommend_all_users(model, split_df, settings.top_k),
@@ -122,12 +116,12 @@ def run_preset(
         )
     else:
         report = spark.createDataFrame([(None, err, None, None, None, None)], REPORT_SCHEMA)
-    report = _stage(spark, join_path(run_dir, "report"), lambda: report)
+    report = build_once(spark, join_path(run_dir, "report"), lambda: report)
     titles = None
     if with_top_titles:
         pick = candidates.random_user(split_df).first()
         if pick is not None:
-            titles = _stage(
+            titles = build_once(
                 spark,
                 join_path(run_dir, "top_titles"),
                 lambda: top_titles_for_user(model, split_df, dictionary, int(pick["user_id"]), settings.serve_n),
@@ -153,7 +147,7 @@ def quick_holdout_run(
     """
     spark = usable.sparkSession
     seed = random.SystemRandom().randrange(1 << 31) if settings.seed is None else settings.seed
-    split_df = _stage(
+    split_df = build_once(
         spark, join_path(run_dir, "split"), lambda: split_holdout(usable, settings.split_fraction, seed)
     )
     model = fit_factors(train_rows(split_df), settings, run_dir, seed)

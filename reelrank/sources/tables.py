@@ -9,6 +9,7 @@ are read through :func:`read_ratings_text`, which only chooses the format.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Columns of a landing line, in file order: the three text fields of the
@@ -79,37 +80,26 @@ def read_ratings_text(
     return reader.load(path)
 
 
-def spread_input(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition an input that arrives in fewer splits than the cluster's cores.
+def read_rating_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The ``rating_rows`` table of a data folder: landing lines as text, all columns or those named."""
+    lines = read_ratings_text(spark, table_path(data_dir, "rating_rows"), file_format="parquet")
+    return lines if columns is None else lines.select(*columns)
 
-    A single unsplittable file (one Parquet row group, one gzip file) is
-    read by one task, and everything up to the first shuffle would run
-    there.  Spreading by a key hash keeps copies of a key together (a later
-    de-duplication on that key needs no second shuffle).  Inputs that
-    already have enough splits are returned unchanged, so large multi-file
-    tables are never shuffled for this.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)
 
+def landing_lines(texts: DataFrame, user_col: str, title_col: str, rating_col: str) -> DataFrame:
+    """Lines of plain rating files, as :func:`read_ratings_text` gives them, with the landing columns.
 
-def read_rating_lines(
-    spark: SparkSession, data_dir: str, columns: list[str] | None = None, spread: bool = True
-) -> DataFrame:
-    """The ``rating_rows`` table of a data folder: landing lines as text.
-
-    ``columns`` prunes the read before any spreading shuffle, so a report
-    that needs two columns never moves the others.  Line-level reads (those
-    keeping ``file_name`` and ``line_no``) are spread when the input has too
-    few splits; ``spread=False`` keeps the raw splits (for counts, heads and
-    other cheap reads).
+    Such files have no line numbers and no rating times.  A line is named by
+    the part of the file that its task read and its place in that part, and
+    counts as landed when the file last changed.
     """
-    lines = read_ratings_text(spark, table_path(data_dir, "rating_rows"), file_format="parquet")
-    if columns is not None:
-        lines = lines.select(*columns)
-    keys = [c for c in ("file_name", "line_no") if c in lines.columns]
-    if not spread or len(keys) < 2:
-        return lines
-    return spread_input(lines, keys)
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
+    return texts.select(
+        F.col(user_col).alias("user_ref"),
+        F.col(title_col).alias("title"),
+        F.col(rating_col).alias("rating"),
+        F.lit(None).cast("timestamp").alias("rated_at"),
+        F.concat_ws("#", "_metadata.file_path", "_metadata.file_block_start").alias("file_name"),
+        place.cast("int").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("ingested_at"),
+    )

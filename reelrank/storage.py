@@ -10,12 +10,16 @@ directory, because in local mode the driver is the only executor.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Setting that names a shared folder for tables that outlive the application.
+WORK_DIR = "spark.reelrank.workDir"
+
 
 def _is_local(spark: SparkSession) -> bool:
     master = spark.sparkContext.master or ""
@@ -49,6 +53,24 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{root}/reelrank-runs/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def is_lasting(spark: SparkSession) -> bool:
+    """Whether the session names a folder whose tables later applications take up."""
+    return bool(spark.conf.get(WORK_DIR, None))
+
+
+def work_folder(spark: SparkSession, label: str, *made_from) -> str:
+    """The folder of a job's tables.
+
+    With ``spark.reelrank.workDir`` set, it depends only on ``label`` and
+    ``made_from`` (input, its state, settings), so a run that was stopped goes
+    on where it ended, also in a new application.  Otherwise it is new.
+    """
+    if not is_lasting(spark):
+        return new_run_folder(spark, label)
+    digest = hashlib.sha256(repr(made_from).encode()).hexdigest()[:16]
+    return join_path(spark.conf.get(WORK_DIR), f"{label}-{digest}")
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join path segments with '/', which works for local and remote URIs."""
     out = base.rstrip("/")

@@ -17,3 +17,23 @@ def test_running_a_job_writes_parquet(spark, tiny_dir):
     out = tempfile.mkdtemp(prefix="reelrank-cli-") + "/titles"
     assert main(["most_rated_titles", tiny_dir, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_plain_csv_file_becomes_a_ranking_report(spark):
+    folder = tempfile.mkdtemp(prefix="reelrank-import-")
+    # Made-up ratings: 30 users rate most of 30 titles, one of them with quotes and a comma.
+    with open(f"{folder}/ratings.csv", "w", encoding="utf-8") as out:
+        out.write("user;film;stars\n")
+        for user in range(30):
+            for film in range(30):
+                if (user * film) % 5 != 1:
+                    out.write(f'{user};"The ""{film}"" One; Part 2 (1999)";{1 + (user + film) % 5}\n')
+    data, report = f"{folder}/data", f"{folder}/report"
+    assert main(["import", f"{folder}/ratings.csv", data, "--columns", "user,film,stars", "--sep", ";"]) == 0
+    lines = spark.read.parquet(f"{data}/rating_rows.parquet")
+    assert lines.select("file_name", "line_no").distinct().count() == lines.count() > 700
+    assert lines.where("title = 'The \"7\" One; Part 2 (1999)'").count() > 10
+    assert main(["offline_evaluation_run", data, "--out", report]) == 0
+    rows = spark.read.parquet(report).collect()
+    assert [r["k"] for r in sorted(rows)] == list(range(1, 101))
+    assert all(r["rmse"] is not None and 0 <= r["ndcg"] <= 1 for r in rows)

@@ -49,11 +49,10 @@ HOT_GROUP_CASES = [
 
 @pytest.mark.parametrize("job,sql", HOT_GROUP_CASES, ids=[c[0].__name__ for c in HOT_GROUP_CASES])
 @pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
-def test_histogram_plan_matches_sql(spark, request, monkeypatch, folder, job, sql):
+def test_groups_ranked_in_cells_match_sql(spark, request, monkeypatch, folder, job, sql):
     from reelrank.operators import selection
 
-    # Treat every group as hot so the bucketed plan runs, with small cells.
-    monkeypatch.setattr(selection, "WINDOW_GROUP_ROWS", 0)
+    # With small cells most groups are ranked in several.
     monkeypatch.setattr(selection, "CELL_ROWS", 20)
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), sql, data_dir)

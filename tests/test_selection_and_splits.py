@@ -39,22 +39,22 @@ def test_user_holdout_rounds_half_to_even(spark, split, cases):
     assert out.count() == df.count()
 
 
-def test_histogram_and_window_plans_agree_with_a_hot_group(spark):
+def test_small_cells_change_nothing_for_hot_and_missing_groups(spark):
     df = _lines(spark, {1: 5000, 2: 37, 3: 1, 4: 260}, copies=[3, 3, 10])
+    df = df.withColumn("user_id", F.when(F.col("user_id") != 4, F.col("user_id")))
     key = hash32(42, "within_user", ["file_name", "line_no"])
 
     def take(n):
         return F.rint(n * F.lit(0.8))
 
-    windowed = flag_smallest_per_group(df, "user_id", key, ["file_name", "line_no"], take, "keep")
-    bucketed = flag_smallest_per_group(
-        df, "user_id", key, ["file_name", "line_no"], take, "keep", max_window_rows=0, cell_rows=50
+    whole, cut = (
+        flag_smallest_per_group(df, "user_id", key, ["file_name", "line_no"], take, "keep", cell_rows=rows)
+        for rows in (1_000_000, 50)
     )
-    a = sorted(map(tuple, windowed.collect()), key=str)
-    b = sorted(map(tuple, bucketed.collect()), key=str)
-    assert a == b
-    kept = windowed.where("keep").groupBy("user_id").count().collect()
-    assert {r["user_id"]: r["count"] for r in kept}[1] == 4002  # 5003 rows with the three copies
+    assert cut.columns == [*df.columns, "keep"]
+    assert sorted(map(tuple, whole.collect()), key=str) == sorted(map(tuple, cut.collect()), key=str)
+    kept = {r["user_id"]: r["count"] for r in cut.where("keep").groupBy("user_id").count().collect()}
+    assert kept == {1: 4002, 2: 30, 3: 1, None: 208}  # 5003 rows with the three copies
 
 
 def test_splitters_conserve_rows_under_any_partitioning(spark):
