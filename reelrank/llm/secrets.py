@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.sources.tables import read_table
-from reelrank.storage import exists, join_path, materialise, new_run_folder
+from reelrank.storage import exists, join_path, materialise, materialise_keyed, new_run_folder
 
 # Changes with any rule, so that old contents are scanned again.
 RULES_VERSION = "1"
@@ -67,21 +67,19 @@ def scan_versions(versions: DataFrame, ledger: str, rules_version: str = RULES_V
     are none, as in null and empty contents).  Other columns are ignored.
     """
     spark = versions.sparkSession
-    paths = materialise(versions.select("doc_id", _blob().alias("blob")), "content-addresses")
-    # One row of each new content carries it to the scan.
-    carriers = paths.groupBy("blob").agg(F.min("doc_id").alias("doc_id"))
+    stored = materialise_keyed(versions.select("doc_id", _blob().alias("blob"), "text"), "versions")
+    paths = stored.select("row_key", "doc_id", "blob")
+    # One row of each new content carries it to the scan, whatever its id.
+    carriers = paths.groupBy("blob").agg(F.min("row_key").alias("row_key"))
     scans = join_path(ledger, "scans")
     if exists(spark, scans):
         carriers = carriers.join(spark.read.parquet(scans).where(F.col("rules") == rules_version).select("blob"), "blob", "left_anti")
-    carriers = materialise(carriers, "new-contents")
-    idle = materialise(paths.join(carriers, ["blob", "doc_id"], "left_anti").select("doc_id").distinct(), "known-contents")
-    contents = versions.select("doc_id", "text")
-    # Contents are long and ids short: the shorter list of ids decides which rows to read.
-    if idle.count() < carriers.count():
-        contents = contents.join(idle, "doc_id", "left_anti")
-    else:
-        contents = contents.join(carriers.select("doc_id"), "doc_id", "left_semi")
-    scanned = _scan(contents.select(_blob().alias("blob"), "text")).withColumn("rules", F.lit(rules_version))
+    carriers = materialise(carriers.select("row_key"), "new-contents")
+    idle = materialise(paths.select("row_key").join(carriers, "row_key", "left_anti"), "known-contents")
+    # Contents are long and keys short: the shorter list of keys joins. Every row is in one of them, so both choose the same rows.
+    fewer_idle = idle.count() < carriers.count()
+    contents = stored.join(idle, "row_key", "left_anti") if fewer_idle else stored.join(carriers, "row_key", "left_semi")
+    scanned = _scan(contents.select("blob", "text")).withColumn("rules", F.lit(rules_version))
     scanned.write.mode("append").parquet(scans)
     found = spark.read.parquet(scans).where((F.col("rules") == rules_version) & (F.size("findings") > 0))
     found = materialise(found.select("blob", "findings").dropDuplicates(["blob"]), "secret-findings")

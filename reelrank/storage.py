@@ -16,6 +16,7 @@ import time
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Setting that names a shared folder for tables that outlive the application.
 WORK_DIR = "spark.reelrank.workDir"
@@ -111,3 +112,12 @@ def materialise(df, label: str):
     path = join_path(new_run_folder(df.sparkSession, label), "table")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialise_keyed(df, label: str):
+    """Like ``materialise``, with a number in ``row_key`` that no other row has.
+
+    The numbers are stored with the rows, so every later read sees the same
+    ones, also where ids repeat or are null.
+    """
+    return materialise(df.select(F.monotonically_increasing_id().alias("row_key"), "*"), label)
