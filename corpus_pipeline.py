@@ -16,7 +16,7 @@ from reelrank.llm.secrets import redact_secrets, scan_versions
 from reelrank.llm.simhash import near_duplicates
 from reelrank.llm.toxicity import LEAST_SCORE, score_toxicity, train_toxicity
 from reelrank.sources.tables import read_table
-from reelrank.storage import join_path, materialise, new_run_folder
+from reelrank.storage import join_path, materialise, materialise_keyed, new_run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,20 +25,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return score_toxicity(docs, model).where(F.col("toxicity") < LEAST_SCORE).select(*docs.columns)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not among ``dropped``; rows that repeat an id go together."""
-    ids = materialise(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped-documents")
-    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows whose ``row_key`` is not among ``dropped``, without the key."""
+    return keyed.join(materialise(dropped, "dropped-rows"), "row_key", "left_anti").drop("row_key")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
-    return _without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    """One row, that with the smallest id, of each group of near copies; ids may repeat or be null."""
+    keyed = materialise_keyed(docs, "documents")
+    groups = near_duplicates(keyed, id_column="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    members = groups.join(keyed.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return _without(keyed, keyed.select("row_key").join(kept, "row_key", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that give away no benchmark item."""
-    return _without(docs, find_benchmark_leaks(docs, read_table(spark, data_dir, "benchmark")))
+    keyed = materialise_keyed(docs, "documents")
+    leaks = find_benchmark_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return _without(keyed, leaks.select(F.col("doc_id").alias("row_key")).distinct())
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
