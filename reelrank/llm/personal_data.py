@@ -1,10 +1,12 @@
-"""Personal data in texts, and the words near it that give it away.
+"""Personal data in texts, and the words that give it away.
 
 Mail addresses, IP addresses, payment cards and phone numbers are found by
-pattern and check.  Each value found is a protected entity.  A word next to
-it may reveal it even when it is gone: how much is the share of the entity's
-information that the word carries, estimated from how often they occur
-together in the corpus.  Words above a threshold are findings too.
+pattern and check.  Each value found is a protected entity, and so is what it
+shares with others, such as a mail domain.  A word elsewhere in the text may
+reveal an entity even when the value is gone.  How much it tells is estimated
+from the texts of the whole corpus that hold the word, the entity or both.
+Words that leave too little doubt are findings too, at every place in a text
+that holds the entity.
 
 All of it is DataFrame functions, which count text in code points.
 """
@@ -27,12 +29,12 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _UP_TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-# A value in fewer places is too rare to estimate what goes with it.
-LEAST_PLACES = 3
-# Share of an entity's information that a word may carry.
-MOST_DISCLOSED = 0.9
-# Code points before and after a value in which words count as near it.
-CONTEXT = 60
+# A word reveals an entity if it leaves at most so much doubt, and removes at least so much.
+# Doubt is in bits: with one bit, every second guess is right.
+MOST_DOUBT = 1.0
+LEAST_GAIN = 2.0
+# What the estimate counts besides the texts seen: one with the word, but without the entity.
+UNSEEN = 1
 LEAST_LETTERS = 3
 TERM = "term"
 
@@ -59,65 +61,89 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _words(text: Column, start: Column) -> Column:
-    """Words of a short text with their places, which begin at ``start``."""
-    parts = F.split(F.regexp_replace(F.lower(text), r"[^\p{L}]", " "), " ")
-    placed = F.transform(
-        parts,
-        lambda word, n: F.struct(
-            word.alias("term"), (start + n + F.length(F.array_join(F.slice(parts, 1, n), ""))).cast("int").alias("at")
-        ),
-    )
-    # Lower case can change the length of a rare letter, and with it the places after it.
-    return F.filter(placed, lambda x: (F.length(x["term"]) >= LEAST_LETTERS) & (F.length(F.lower(text)) == F.length(text)))
-
-
 def _candidates(kind: str, text: Column) -> Column:
-    """All matches of a kind: the length of the gap before each, its own, and value and words near it if it is valid."""
+    """All matches of a kind: the length of the gap before each, its own, and the value if it is valid."""
     pattern = PATTERNS[kind]
-    gaps = F.split(text, pattern, -1)
     zipped = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), gaps.alias("before"), F.slice(gaps, 2, 2**30).alias("after")
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), F.split(text, pattern, -1).alias("before")
     )
 
     def candidate(match: Column, n: Column) -> Column:
-        value, before, after = match["value"], match["before"], match["after"]
-        # A word that the edge of the context cuts is left out.
-        left = F.when(F.length(before) <= CONTEXT, before).otherwise(F.regexp_replace(F.right(before, F.lit(CONTEXT)), r"^\p{L}+", ""))
-        right = F.when(F.length(after) <= CONTEXT, after).otherwise(F.regexp_replace(F.left(after, F.lit(CONTEXT)), r"\p{L}+$", ""))
-        near = F.concat(_words(left, -F.length(left)), _words(right, F.length(value)))
-        valid = _valid(kind, value)
+        value = match["value"]
         return F.struct(
             F.lit(KINDS.index(kind)).alias("rank"),
             n.alias("n"),
-            F.length(before).alias("gap"),
+            F.length(match["before"]).alias("gap"),
             F.length(value).alias("length"),
-            F.when(valid, value).alias("value"),
-            F.when(valid, near).alias("near"),
+            F.when(_valid(kind, value), value).alias("value"),
         )
 
-    found = F.filter(zipped, lambda x: x["value"].isNotNull())
-    return F.transform(found, candidate)
-
-
-def _revealing(entities: DataFrame, texts: DataFrame, places: int) -> DataFrame:
-    """``rank, value, term`` where the term carries too much of the value's information."""
-    near = entities.select("row", "rank", "value", F.explode(F.array_distinct(F.transform("near", lambda x: x["term"]))).alias("term"))
-    together = near.groupBy("rank", "value", "term").agg(F.count_distinct("row").alias("together"))
-    together = materialise(together.where(F.col("together") >= LEAST_PLACES), "terms-near-entities")
-    terms = materialise(together.select("term").distinct(), "candidate-terms")
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    spread = words.join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    known = entities.groupBy("rank", "value").agg(F.count_distinct("row").alias("with_value"))
-    # Pointwise mutual information over the information of the value itself.
-    shared = F.log(F.col("together") * F.lit(float(places)) / (F.col("with_value") * F.col("with_term")))
-    disclosed = shared / F.log(F.lit(float(places)) / F.col("with_value"))
-    return (
-        together.join(known, ["rank", "value"])
-        .join(spread, "term")
-        .where((F.col("with_value") < places) & (disclosed >= MOST_DISCLOSED))
-        .select("rank", "value", "term")
+    return F.transform(F.filter(zipped, lambda x: x["value"].isNotNull()), candidate)
+
+
+def _lower(text: Column) -> Column:
+    """The text in lower case; the one letter that would become two is replaced first, so places stay."""
+    return F.lower(F.replace(text, F.lit("\u0130"), F.lit("I")))
+
+
+def _words(texts: DataFrame, entities: DataFrame) -> DataFrame:
+    """``row, term, start, end`` of all words of ``texts`` outside entities; ``term`` is a hash of the word."""
+    in_text = Window.partitionBy("row").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    words = (
+        texts.select("row", F.posexplode(F.split(_lower(F.col("text")), r"[^\p{L}]")).alias("n", "word"))
+        .withColumn("end", F.sum(F.length("word") + 1).over(in_text) - 1)
+        .where(F.length("word") >= LEAST_LETTERS)
+        .select("row", F.xxhash64("word").alias("term"), (F.col("end") - F.length("word")).alias("start"), "end")
     )
+    spans = entities.select("row", F.lit(None).cast("long").alias("term"), "start", "end")
+    # The end of entities that begin before a word or with it.
+    covered = F.max(F.when(F.col("term").isNull(), F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
+    return words.unionByName(spans).withColumn("covered", covered).where("term is not null and (covered is null or covered <= start)").drop("covered")
+
+
+def _protected(entities: DataFrame, texts: int) -> DataFrame:
+    """``row, entity, with_entity``: what a text's values reveal, and the number of texts that hold it.
+
+    Entities that are in the same texts are revealed by the same words, so
+    they count as one.  A text with thousands of addresses has few.
+    """
+    digits = F.regexp_replace("value", "[^0-9]", "")
+    shared = (
+        F.when(F.col("rank") == KINDS.index("email"), F.lower(F.substring_index("value", "@", -1)))
+        .when(F.col("rank") == KINDS.index("ip"), F.substring_index("value", ".", 2))
+        .otherwise(F.left(digits, F.lit(6)))
+    )
+    both = F.array(F.xxhash64("rank", "value"), F.xxhash64(F.lit("shared"), "rank", shared))
+    named = entities.select("row", F.explode(both).alias("name")).distinct()
+    alike = (
+        named.groupBy("name")
+        .agg(F.count(F.lit(1)).alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), "row")).alias("b"))
+        # No word can tell more about an entity than there is to know.
+        .where(F.log2(texts / F.col("with_entity")) >= LEAST_GAIN)
+        .select("name", F.xxhash64("with_entity", "a", "b").alias("entity"), "with_entity")
+    )
+    return named.join(alike, "name").select("row", "entity", "with_entity").distinct()
+
+
+def _revealing(words: DataFrame, protected: DataFrame, texts: DataFrame, number: int) -> DataFrame:
+    """``row, term``: the words of each text that reveal one of its entities."""
+    held = words.select("row", "term").distinct()
+    in_texts = texts.select(F.explode(F.array_distinct(F.split(_lower(F.col("text")), r"[^\p{L}]+"))).alias("word"))
+    spread = in_texts.where(F.length("word") >= LEAST_LETTERS).groupBy(F.xxhash64("word").alias("term")).agg(F.count(F.lit(1)).alias("with_term"))
+
+    def doubt(together: Column) -> Column:
+        return -F.log2(together / (F.col("with_term") + UNSEEN))
+
+    # A word is in no more texts with one entity than in texts with any.
+    possible = held.groupBy("term").agg(F.count(F.lit(1)).alias("most")).join(spread, "term").where(doubt(F.col("most")) <= MOST_DOUBT)
+    pairs = materialise(held.join(possible.drop("most"), "term").join(protected, "row"), "words-and-entities")
+    revealed = (
+        pairs.groupBy("term", "entity", "with_term", "with_entity")
+        .agg(F.count(F.lit(1)).alias("together"))
+        .withColumn("doubt", doubt(F.col("together")))
+        .where((F.col("doubt") <= MOST_DOUBT) & (F.log2(number / F.col("with_entity")) - F.col("doubt") >= LEAST_GAIN))
+    )
+    return pairs.join(revealed, ["term", "entity"], "left_semi").select("row", "term").distinct()
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -126,31 +152,32 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     Returns one row per input row: ``doc_id`` and ``findings``, an array of
     ``start, rank, end, kind, open_from`` by start and then kind, in code
     points with the end exclusive; ``open_from`` is where the text that no
-    earlier finding covers begins.  Null and empty texts have no findings.
-    Other columns are ignored.
+    earlier finding covers begins.  Null and empty texts have no findings,
+    and texts without personal data have no revealing words.  Repeated rows
+    count as texts of their own.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     candidates = F.concat(*[_candidates(kind, F.col("text")) for kind in KINDS])
+    # Only texts with personal data are stored, as only their words are looked at again.
+    holds_any = F.exists("candidates", lambda x: x["value"].isNotNull())
     rows = materialise(
-        texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", candidates.alias("candidates")), "personal-data"
+        texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", candidates.alias("candidates")).withColumn(
+            "text", F.when(holds_any, F.col("text"))
+        ),
+        "personal-data",
     )
     in_text = Window.partitionBy("row", "rank").orderBy("n")
     entities = (
         rows.select("row", F.inline("candidates"))
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_text))
         .where("value is not null")
-        .withColumn("start", F.col("end") - F.col("length"))
-        .select("row", "rank", "value", "near", "start", "end")
+        .select("row", "rank", "value", (F.col("end") - F.col("length")).alias("start"), "end")
     )
     entities = materialise(entities, "entities")
-    revealing = materialise(_revealing(entities, texts, rows.count()), "revealing-terms")
-    terms = (
-        entities.select("row", "rank", "value", "start", F.explode("near").alias("word"))
-        .select("row", "rank", "value", F.col("word.term").alias("term"), (F.col("start") + F.col("word.at")).alias("start"))
-        .join(revealing, ["rank", "value", "term"], "left_semi")
-        .select("row", F.lit(len(KINDS)).alias("rank"), "start", (F.col("start") + F.length("term")).alias("end"))
-        .distinct()
-    )
+    number = rows.count()
+    words = materialise(_words(rows.select("row", "text").where("text is not null"), entities), "words-beside-entities")
+    revealing = _revealing(words, _protected(entities, number), texts, number)
+    terms = words.join(revealing, ["row", "term"], "left_semi").select("row", F.lit(len(KINDS)).alias("rank"), "start", "end")
     spans = entities.select("row", "rank", "start", "end").unionByName(terms)
     covered = F.max("end").over(Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1))
     kind = F.element_at(F.array(*map(F.lit, [*KINDS, TERM])), F.col("rank") + 1)
