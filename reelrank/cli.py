@@ -19,11 +19,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.plans import evaluation_jobs, landing_jobs, loading_jobs, model_jobs, preparation_jobs
+from reelrank.plans import evaluation_jobs, history_jobs, landing_jobs, loading_jobs, model_jobs, preparation_jobs
+from reelrank.plans import title_jobs, tuning_jobs
 from reelrank.plans.importing import DEFAULT_COLUMNS, import_rating_files
 from reelrank.storage import WORK_DIR
 
-JOB_MODULES = [loading_jobs, preparation_jobs, landing_jobs, model_jobs, evaluation_jobs]
+JOB_MODULES = [loading_jobs, preparation_jobs, landing_jobs, model_jobs, evaluation_jobs, history_jobs, title_jobs, tuning_jobs]
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

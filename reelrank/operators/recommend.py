@@ -9,7 +9,9 @@ from reelrank.functions.vectors import dot
 from reelrank.operators.candidates import distinct_items, seen_items
 from reelrank.operators.factors import FactorModel
 from reelrank.operators.splitting import TRAIN
+from reelrank.operators.tables import merge_into, read_merged
 from reelrank.operators.topk import TOPK_SCHEMA, top_k_unseen
+from reelrank.storage import exists, materialise
 
 
 def recommend_all_users(model: FactorModel, split_df: DataFrame, k: int = 100) -> DataFrame:
@@ -91,4 +93,20 @@ def serve_requests(
     )
 
 
-__all__ = ["TOPK_SCHEMA", "recommend_all_users", "recommend_for_user", "serve_requests", "with_titles"]
+def replace_lists(path: str, lists: DataFrame) -> DataFrame:
+    """Store ``lists`` (``user_id, rank, ...``) as the only ones in the table at ``path``, and return it.
+
+    A user's stored list gives way to the new one.  Users who have a stored
+    list but no new one lose it.
+    """
+    stored = read_merged(lists.sparkSession, path, lists.schema) if exists(lists.sparkSession, path) else lists.limit(0)
+    gone = stored.select("user_id").distinct().join(lists, "user_id", "left_anti")
+
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        kept = stored.join(incoming.select("user_id").distinct(), "user_id", "left_anti")
+        return kept.unionByName(incoming.where("rank is not null"))
+
+    return merge_into(path, materialise(lists.unionByName(gone, allowMissingColumns=True), "new-lists"), merge)
+
+
+__all__ = ["TOPK_SCHEMA", "recommend_all_users", "recommend_for_user", "replace_lists", "serve_requests", "with_titles"]

@@ -10,6 +10,7 @@ per part.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,38 +18,47 @@ from pyspark.sql import functions as F
 from reelrank.storage import materialise
 
 
+@dataclass(frozen=True)
+class Running:
+    """An aggregate that can be taken in parts: over rows, and of two of its own results (either may be null)."""
+
+    over: Callable[[Column], Column]
+    both: Callable[[Column, Column], Column]
+
+
+TOTAL = Running(F.sum, lambda a, b: F.coalesce(a + b, a, b))
+LATEST = Running(F.max, F.greatest)
+
+
 def with_earlier(
-    rows: DataFrame,
-    keys: list[str],
-    order: list[str],
-    name: str,
-    value: Column,
-    combine: Callable[[Column], Column],
-    parts: int | None = None,
+    rows: DataFrame, keys: list[str], order: list[str], values: dict[str, tuple[Running, Column]], parts: int | None = None
 ) -> DataFrame:
-    """Add column ``name``: ``combine`` over the ``value`` of all earlier rows of the group.
+    """Add, for each name in ``values``, an aggregate of a value over all earlier rows of the group.
 
-    ``combine`` is ``F.sum``, ``F.max`` or another aggregate that also adds up
-    its own results; the column is null for the first row of a group.
-    ``keys`` and ``order`` are columns without nulls that together tell all
-    rows apart.
+    It is null for the first row of a group.  ``keys`` and ``order`` are
+    columns without nulls that together tell all rows apart.  With ``LATEST``
+    over a struct that begins with the columns of ``order``, the row directly
+    before comes back.
     """
     parts = parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    added = {f"_value_{name}": value for name, (_, value) in values.items()}
     # Range bounds come from samples, so the parts are written down before they are used twice.
     dealt = materialise(
-        rows.withColumn("_value", value).repartitionByRange(parts, *keys, *order).withColumn("_part", F.spark_partition_id()), "ordered-parts"
+        rows.withColumns(added).repartitionByRange(parts, *keys, *order).withColumn("_part", F.spark_partition_id()), "ordered-parts"
     )
     group = F.struct(*keys)
     ends = dealt.groupBy("_part").agg(F.min(group).alias("first"), F.max(group).alias("last"))
     cut = ends.select("_part", F.explode(F.array_distinct(F.array("first", "last"))).alias("group")).select("_part", "group.*")
-    totals = dealt.join(F.broadcast(cut), ["_part", *keys], "left_semi").groupBy("_part", *keys).agg(combine(F.col("_value")).alias("_total"))
+    totals = (
+        dealt.join(F.broadcast(cut), ["_part", *keys], "left_semi")
+        .groupBy("_part", *keys)
+        .agg(*(running.over(F.col(f"_value_{name}")).alias(f"_total_{name}") for name, (running, _) in values.items()))
+    )
     parts_before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select("_part", *keys, combine(F.col("_total")).over(parts_before).alias("_carried")).where("_carried is not null")
-    rows_before = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    both = F.array_compact(F.array("_carried", "_within"))
-    found = F.when(F.size(both) > 1, _pair(combine, both)).otherwise(F.get(both, F.lit(0)))
-    return (
-        dealt.withColumn("_within", combine(F.col("_value")).over(rows_before))
-        .join(F.broadcast(carried), ["_part", *keys], "left")
-        .select(*rows.columns, found.alias(name))
+    carried = totals.select(
+        "_part", *keys, *(running.over(F.col(f"_total_{name}")).over(parts_before).alias(f"_carried_{name}") for name, (running, _) in values.items())
     )
+    rows_before = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = {f"_within_{name}": running.over(F.col(f"_value_{name}")).over(rows_before) for name, (running, _) in values.items()}
+    found = [running.both(F.col(f"_carried_{name}"), F.col(f"_within_{name}")).alias(name) for name, (running, _) in values.items()]
+    return dealt.withColumns(within).join(F.broadcast(carried), ["_part", *keys], "left").select(*rows.columns, *found)

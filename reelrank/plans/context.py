@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.operators import current, landing
 from reelrank.operators.encoding import fit_item_index, typed_interactions, usable_interactions
 from reelrank.operators.factors import FactorModel
 from reelrank.operators.splitting import train_rows
-from reelrank.operators.tables import build_once
+from reelrank.operators.tables import build_once, merge_into
 from reelrank.plans.prepare import Prepared, prepare_training_data
 from reelrank.plans.presets import Preset, read_preset
 from reelrank.plans.runs import fit_factors
@@ -86,6 +87,26 @@ def rating_inputs(spark: SparkSession, data_dir: str) -> RatingInputs:
     return _INPUTS[key]
 
 
+def clean_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of ``data_dir`` that pass validation, typed, each once."""
+    lines = landing.drop_redelivered_rows(read_rating_lines(spark, data_dir))
+    return landing.clean_lines(landing.validate_lines(lines))
+
+
+def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current rating per user and title, after merging files and app edits into the stored table.
+
+    The table keeps the winning event of every pair, deletes included.  It
+    lies in the session's lasting work folder if there is one, so a later
+    run changes only what new events touch.
+    """
+    changes = current.change_events(read_table(spark, data_dir, "rating_changes"), read_table(spark, data_dir, "movies"))
+    events = current.line_events(clean_rating_lines(spark, data_dir)).unionByName(changes)
+    path = join_path(work_folder(spark, "current-ratings", data_dir.rstrip("/")), "state")
+    state = merge_into(path, current.merge_events(events), lambda stored, new: current.merge_events(stored.unionByName(new)))
+    return current.current_view(state)
+
+
 def kcore_state(spark: SparkSession, data_dir: str, k: int) -> str | None:
     """Where the rounds of the usable rows' k-core are kept for a rerun, if the session has a lasting folder."""
     return work_folder(spark, "kcore", _input_key(spark, data_dir), k) if is_lasting(spark) else None

@@ -1,18 +1,20 @@
 """Jobs over landing lines: de-duplication, ingestion, quarantine, audit, merge.
 
 Each job takes ``(spark, data_dir)``; ``rating_rows`` stands for the landing
-files.  Ingestion adds to its tables in the session's lasting work folder, if
-it names one.  All other tables go to a fresh run folder in the checkpoint root.
+files.  Ingestion and the current ratings add to their tables in the session's
+lasting work folder, if it names one.  All other tables go to a fresh run
+folder in the checkpoint root.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import current, landing, profile
+from reelrank.operators import landing, profile
 from reelrank.operators.tables import overwrite
+from reelrank.plans.context import clean_rating_lines, current_ratings
 from reelrank.plans.sql_common import RATINGS_PRELUDE
-from reelrank.sources.tables import read_rating_lines, read_table
+from reelrank.sources.tables import read_rating_lines
 from reelrank.storage import join_path, new_run_folder, work_folder
 
 
@@ -47,22 +49,12 @@ def landing_file_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_current_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rating per (user, title) from clean lines and the change feed."""
-    lines = read_rating_lines(spark, data_dir)
-    clean = landing.clean_lines(landing.validate_lines(landing.drop_redelivered_rows(lines)))
-    changes = read_table(spark, data_dir, "rating_changes")
-    movies = read_table(spark, data_dir, "movies")
-    state = current.merge_events(
-        current.line_events(clean).unionByName(current.change_events(changes, movies))
-    )
-    stored = overwrite(state, join_path(new_run_folder(spark, "current-ratings"), "state"))
-    return current.current_view(stored)
+    return current_ratings(spark, data_dir)
 
 
 def rating_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing month: clean lines, users, rating mean and spread, re-rating share."""
-    lines = read_rating_lines(spark, data_dir)
-    clean = landing.clean_lines(landing.validate_lines(landing.drop_redelivered_rows(lines)))
-    report = profile.rating_drift(clean)
+    report = profile.rating_drift(clean_rating_lines(spark, data_dir))
     return overwrite(report, join_path(new_run_folder(spark, "rating-drift"), "drift"))
 
 
@@ -70,7 +62,7 @@ def rating_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DROP_REDELIVERED_ROWS_SQL = "SELECT DISTINCT ON (file_name, line_no) * FROM rating_rows"
 
-_LINES_PRELUDE = (
+LINES_PRELUDE = (
     RATINGS_PRELUDE
     + """,
 lines AS (SELECT DISTINCT ON (file_name, line_no) * FROM typed),
@@ -85,19 +77,19 @@ checked AS (
 )
 
 INGEST_RATING_FILES_SQL = (
-    _LINES_PRELUDE
+    LINES_PRELUDE
     + """
 SELECT user_id, title, rating, rated_at, file_name, line_no, ingested_at FROM checked WHERE reason IS NULL"""
 )
 
 QUARANTINE_BAD_ROWS_SQL = (
-    _LINES_PRELUDE
+    LINES_PRELUDE
     + """
 SELECT file_name, line_no, user_ref, rating_text, reason FROM checked WHERE reason IS NOT NULL"""
 )
 
 LANDING_FILE_AUDIT_SQL = (
-    _LINES_PRELUDE
+    LINES_PRELUDE
     + """,
 stored AS (
     SELECT file_name, count(*) AS n_rows, min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at,
@@ -116,8 +108,8 @@ SELECT s.file_name, CAST(s.n_rows AS BIGINT) AS n_rows, CAST(p.n_lines AS BIGINT
 FROM stored s JOIN per_file p ON s.file_name = p.file_name"""
 )
 
-UPSERT_CURRENT_RATINGS_SQL = (
-    _LINES_PRELUDE
+CURRENT_PRELUDE = (
+    LINES_PRELUDE
     + """,
 changes AS (SELECT DISTINCT ON (change_id) * FROM rating_changes),
 events AS (
@@ -136,12 +128,16 @@ ranked AS (
                                  ORDER BY has_time DESC, t DESC NULLS LAST, is_change DESC, change_id DESC,
                                           file_name DESC, line_no DESC) AS rn
     FROM events
+),
+current_ratings AS (
+    SELECT user_id, title, rating, event_at AS updated_at FROM ranked WHERE rn = 1 AND op <> 'delete'
+)"""
 )
-SELECT user_id, title, rating, event_at AS updated_at FROM ranked WHERE rn = 1 AND op <> 'delete'"""
-)
+
+UPSERT_CURRENT_RATINGS_SQL = CURRENT_PRELUDE + "SELECT * FROM current_ratings"
 
 RATING_DRIFT_REPORT_SQL = (
-    _LINES_PRELUDE
+    LINES_PRELUDE
     + """,
 clean AS (
     SELECT *,

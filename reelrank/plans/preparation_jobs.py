@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import candidates, kcore, sampling, splitting
+from reelrank.operators.tables import overwrite
 from reelrank.plans.context import kcore_state, prepared_split, preset, rating_inputs
 from reelrank.plans.sql_common import KCORE_ROUNDS, RATINGS_PRELUDE, draw_sql, hash_sql
+from reelrank.storage import join_path, new_run_folder
 
 LOG = logging.getLogger(__name__)
 
@@ -77,8 +79,8 @@ def kcore_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line-level 80/20 split (seed 42)."""
-    return splitting.split_holdout(_usable(spark, data_dir), SPLIT, SEED)
+    """Line-level 80/20 split (seed 42), written as one table."""
+    return overwrite(splitting.split_holdout(_usable(spark, data_dir), SPLIT, SEED), join_path(new_run_folder(spark, "split-holdout"), "split"))
 
 
 def split_user_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
