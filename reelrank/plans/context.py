@@ -93,6 +93,12 @@ def clean_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.clean_lines(landing.validate_lines(lines))
 
 
+def rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that sets or removes a rating: clean lines and app edits of catalogue films."""
+    changes = current.change_events(read_table(spark, data_dir, "rating_changes"), read_table(spark, data_dir, "movies"))
+    return current.line_events(clean_rating_lines(spark, data_dir)).unionByName(changes)
+
+
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current rating per user and title, after merging files and app edits into the stored table.
 
@@ -100,8 +106,7 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     lies in the session's lasting work folder if there is one, so a later
     run changes only what new events touch.
     """
-    changes = current.change_events(read_table(spark, data_dir, "rating_changes"), read_table(spark, data_dir, "movies"))
-    events = current.line_events(clean_rating_lines(spark, data_dir)).unionByName(changes)
+    events = rating_events(spark, data_dir)
     path = join_path(work_folder(spark, "current-ratings", data_dir.rstrip("/")), "state")
     state = merge_into(path, current.merge_events(events), lambda stored, new: current.merge_events(stored.unionByName(new)))
     return current.current_view(state)

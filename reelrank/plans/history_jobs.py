@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import history
-from reelrank.plans.context import clean_rating_lines
-from reelrank.plans.landing_jobs import LINES_PRELUDE
+from reelrank.operators import history, standing
+from reelrank.plans.context import clean_rating_lines, rating_events
+from reelrank.plans.landing_jobs import CURRENT_PRELUDE, LINES_PRELUDE
+from reelrank.sources.tables import read_table
 
 TIMED_PRELUDE = (
     LINES_PRELUDE
@@ -77,3 +78,29 @@ levels AS (
 SELECT level, year, month, rating, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users
 FROM levels GROUP BY ALL"""
 )
+
+
+def ratings_at_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each recommendation request's user had rated by then."""
+    return standing.ratings_at_requests(read_table(spark, data_dir, "recommendation_requests"), rating_events(spark, data_dir))
+
+
+RATINGS_AT_REQUEST_SQL = (
+    CURRENT_PRELUDE
+    + """,
+requests AS (SELECT DISTINCT ON (request_id) request_id, user_id, requested_at FROM recommendation_requests),
+latest AS (
+    SELECT r.request_id, e.title, e.rating, e.event_at, e.op
+    FROM requests r JOIN events e ON r.user_id = e.user_id AND (e.has_time = 0 OR e.t <= r.requested_at)
+    QUALIFY row_number() OVER (PARTITION BY r.request_id, e.title
+                               ORDER BY has_time DESC, t DESC NULLS LAST, is_change DESC, change_id DESC, file_name DESC, line_no DESC) = 1
+),
+standing AS (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY event_at DESC NULLS LAST, title) AS place
+    FROM latest WHERE op <> 'delete'
+)
+SELECT r.request_id, r.user_id, r.requested_at, count(s.title) AS n_rated, avg(s.rating) AS mean_rating,
+       max(s.title) FILTER (WHERE place = 1) AS last_title, max(s.rating) FILTER (WHERE place = 1) AS last_rating,
+       max(s.event_at) FILTER (WHERE place = 1) AS last_rated_at
+FROM requests r LEFT JOIN standing s ON r.request_id = s.request_id GROUP BY ALL"""
+)

@@ -37,6 +37,15 @@ RATING_CHANGE_SCHEMA = T.StructType(
     ]
 )
 
+RECOMMENDATION_REQUEST_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("n", T.IntegerType()),
+        T.StructField("requested_at", T.TimestampType()),
+    ]
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""

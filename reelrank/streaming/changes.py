@@ -1,148 +1,48 @@
-"""Applying the rating change feed continuously to the current ratings.
+"""Continuous application of the rating change feed to current ratings.
 
-The current-ratings state (winning event per user and title, tombstones
-included; see :mod:`reelrank.operators.current`) is kept log-structured so
-that a micro-batch costs as much as the batch, not as the whole table:
-
-* ``<state>/base/v=<n>``   a compacted snapshot of winning events,
-* ``<state>/delta/v=<n>``  the events of micro-batch ``n - 1``,
-* ``<state>/_versions``    a small log of committed (version, kind) rows.
-
-The current table is the winning event per key over the latest base and
-the deltas committed after it -- one partially aggregated ``groupBy``.
-Every ``compact_every`` versions the deltas are folded into a new base.
-
-Batch ``b`` commits version ``b + 1``; a batch whose version is already in
-the log is skipped, so a replay after a restart applies nothing twice.
-Because the merge keeps the greatest event per key, out-of-order and
-re-delivered changes give the same state whatever the batch boundaries.
+The stream keeps the latest event of every user and title in Spark's own
+state, whatever order events arrive in; repeated ones change nothing.  Each
+micro-batch appends the pairs that changed.  :func:`current_ratings` takes the
+latest event of each pair from there and from the rating files' lines.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from reelrank.operators.current import change_events, current_view, line_events, merge_events
 from reelrank.sources.tables import RATING_CHANGE_SCHEMA
-from reelrank.storage import join_path
-
-COMPACT_EVERY = 20
-
-
-def _log_path(state_root: str) -> str:
-    return join_path(state_root, "_versions")
-
-
-def _log(spark: SparkSession, state_root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(_log_path(state_root))
-    except AnalysisException:
-        return None
-
-
-def _path(state_root: str, kind: str, version: int) -> str:
-    return join_path(state_root, kind, f"v={version:010d}")
-
-
-def _commit(spark: SparkSession, table: DataFrame, state_root: str, kind: str, version: int) -> None:
-    table.write.mode("overwrite").parquet(_path(state_root, kind, version))
-    spark.createDataFrame([(version, kind)], "version bigint, kind string").write.mode("append").parquet(
-        _log_path(state_root)
-    )
-
-
-def latest_version(spark: SparkSession, state_root: str) -> int | None:
-    """Highest committed version, or None before initialisation."""
-    log = _log(spark, state_root)
-    if log is None:
-        return None
-    value = log.agg(F.max("version")).first()[0]
-    return None if value is None else int(value)
-
-
-def _latest_base(log: DataFrame) -> int | None:
-    value = log.where(F.col("kind") == "base").agg(F.max("version")).first()[0]
-    return None if value is None else int(value)
-
-
-def read_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The winning event per user and title: latest base merged with later deltas.
-
-    The version log is read through aggregates (the latest base, then only
-    the deltas after it), so its length never reaches the driver.
-    """
-    log = _log(spark, state_root)
-    base = None if log is None else _latest_base(log)
-    if base is None:
-        raise ValueError(f"no current-ratings state under {state_root}; initialise it first")
-    later = log.where((F.col("kind") == "delta") & (F.col("version") > base)).select("version").distinct()
-    deltas = sorted(int(r[0]) for r in later.collect())
-    state = spark.read.parquet(_path(state_root, "base", base))
-    if not deltas:
-        return state
-    events = spark.read.parquet(*[_path(state_root, "delta", v) for v in deltas])
-    return merge_events(state.unionByName(events))
-
-
-def initialise_state(clean: DataFrame, state_root: str) -> None:
-    """Base version 0: the winning clean line per user and title."""
-    spark = clean.sparkSession
-    if latest_version(spark, state_root) is None:
-        _commit(spark, merge_events(line_events(clean)), state_root, "base", 0)
-
-
-def apply_changes(
-    changes: DataFrame, movies: DataFrame, state_root: str, version: int, compact_every: int = COMPACT_EVERY
-) -> None:
-    """Commit a batch of changes as delta ``version``; compact every few versions."""
-    spark = changes.sparkSession
-    latest = latest_version(spark, state_root)
-    if latest is None:
-        raise ValueError(f"no current-ratings state under {state_root}; initialise it first")
-    if latest >= version:
-        return
-    _commit(spark, merge_events(change_events(changes, movies)), state_root, "delta", version)
-    if version % compact_every == 0:
-        _commit(spark, read_state(spark, state_root), state_root, "base", version)
+from reelrank.streaming.ingest import read_landing_stream
 
 
 def start_changes_stream(
     spark: SparkSession,
-    changes_dir: str,
+    feed_dir: str,
     movies: DataFrame,
-    state_root: str,
+    table_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start merging the change feed in ``changes_dir`` into the state."""
-    reader = spark.readStream.format("parquet").schema(RATING_CHANGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    feed = reader.load(changes_dir)
+    """Start the change-feed stream; deletes stay in the table as events of their own."""
+    changes = read_landing_stream(spark, feed_dir, RATING_CHANGE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(batch, movies, state_root, batch_id + 1, compact_every)
+    def append_updates(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(table_path)
 
-    writer = feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
+    writer = (
+        merge_events(change_events(changes, movies))
+        .writeStream.outputMode("update")
+        .foreachBatch(append_updates)
+        .option("checkpointLocation", checkpoint_path)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-def current_ratings(spark: SparkSession, state_root: str) -> DataFrame:
-    """Current ratings: ``user_id, title, rating, updated_at``."""
-    return current_view(read_state(spark, state_root))
-
-
-def compact(spark: SparkSession, state_root: str) -> None:
-    """Fold all committed deltas into a new base at the latest version."""
-    latest = latest_version(spark, state_root)
-    if latest is None:
-        raise ValueError(f"no current-ratings state under {state_root}; initialise it first")
-    if _latest_base(_log(spark, state_root)) != latest:
-        _commit(spark, read_state(spark, state_root), state_root, "base", latest)
+def current_ratings(ratings: DataFrame, table_path: str) -> DataFrame:
+    """One current rating per user and title, from clean lines and the table that the stream writes."""
+    lines = line_events(ratings)
+    return current_view(merge_events(lines.unionByName(ratings.sparkSession.read.schema(lines.schema).parquet(table_path))))

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import history
+from reelrank.operators.current import change_events
 from reelrank.operators.running import LATEST, TOTAL, with_earlier
 from reelrank.operators.similarity import similar_titles
 from reelrank.operators.spelling import match_titles_to_catalogue
+from reelrank.operators.standing import ratings_at_requests
 from reelrank.plans import history_jobs, title_jobs
 from tests.oracle import assert_same
 
@@ -20,6 +22,7 @@ CASES = [
     (history_jobs.rerating_intervals_job, history_jobs.RERATING_INTERVALS_SQL),
     (history_jobs.rating_sessions_job, history_jobs.RATING_SESSIONS_SQL),
     (history_jobs.rating_calendar_job, history_jobs.RATING_CALENDAR_SQL),
+    (history_jobs.ratings_at_request_job, history_jobs.RATINGS_AT_REQUEST_SQL),
     (title_jobs.match_titles_to_catalogue_job, title_jobs.MATCH_TITLES_SQL),
     (title_jobs.genre_charts_job, title_jobs.GENRE_CHARTS_SQL),
     (title_jobs.similar_titles_job, title_jobs.SIMILAR_TITLES_SQL),
@@ -93,3 +96,30 @@ def test_sessions_end_after_more_than_half_an_hour(spark):
     lines = spark.createDataFrame(rows, "user_id long, title string, rated_at timestamp, file_name string, line_no int, rating double")
     found = history.rating_sessions(lines).orderBy("started_at").select("n_ratings", "n_titles", "mean_rating").collect()
     assert list(map(tuple, found)) == [(4, 2, 1.5), (1, 1, 4.0), (1, 1, 5.0)]
+
+
+def test_ratings_at_moments_between_edits(spark):
+    """Many edits of few titles, with equal times, against all events up to each moment."""
+    draw = random.Random(7)
+    start = datetime.datetime(2024, 5, 1, tzinfo=datetime.timezone.utc)
+
+    def at(n):
+        return start + datetime.timedelta(microseconds=n)
+
+    movies = [(m, f"t{9 - m}") for m in range(6)]
+    edits = [(n, draw.randrange(2), draw.randrange(6), draw.choice(["upsert", "delete"]), draw.randrange(1, 11) / 2, draw.randrange(60)) for n in range(150)]
+    asked = [(n, draw.randrange(3), draw.randrange(-1, 62)) for n in range(60)]
+    changes = spark.createDataFrame([(*e[:5], at(e[5])) for e in edits], "change_id long, user_id long, movie_id long, op string, rating double, changed_at timestamp")
+    requests = spark.createDataFrame([(*r[:2], at(r[2])) for r in asked], "request_id long, user_id long, requested_at timestamp")
+    events = change_events(changes, spark.createDataFrame(movies, "movie_id long, title string"))
+    found = {r.request_id: r for r in ratings_at_requests(requests, events).collect()}
+    assert len(found) == len(asked)
+    for request, user, moment in asked:
+        state = {}
+        for _, _, movie, op, rating, time in sorted((e for e in edits if e[1] == user and e[5] <= moment), key=lambda e: (e[5], e[0])):
+            state.pop(movie, None)
+            if op == "upsert":
+                state[movie] = (-time, f"t{9 - movie}", rating)
+        row, last = found[request], min(state.values(), default=(None,) * 3)
+        assert (row.n_rated, row.last_title, row.last_rating) == (len(state), *last[1:])
+        assert row.mean_rating == (pytest.approx(sum(s[2] for s in state.values()) / len(state)) if state else None)
