@@ -100,12 +100,13 @@ def landing_lines(texts: DataFrame, user_col: str, title_col: str, rating_col: s
 
     Such files have no line numbers and no rating times.  A line is named by
     the part of the file that its task read and its place in that part, and
-    counts as landed when the file last changed.
+    counts as landed when the file last changed.  Spark reads an empty field
+    as null; a title is then empty, as every line has one.
     """
     place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
     return texts.select(
         F.col(user_col).alias("user_ref"),
-        F.col(title_col).alias("title"),
+        F.coalesce(title_col, F.lit("")).alias("title"),
         F.col(rating_col).alias("rating"),
         F.lit(None).cast("timestamp").alias("rated_at"),
         F.concat_ws("#", "_metadata.file_path", "_metadata.file_block_start").alias("file_name"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 
 from reelrank.operators.encoding import cast_ratings, fit_item_index
-from reelrank.sources.tables import read_ratings_text
+from reelrank.plans.importing import import_rating_files
+from reelrank.sources.tables import read_rating_lines, read_ratings_text
 
 # A made-up landing file: quoted titles with commas, an apostrophe, a
 # repeated line and a malformed rating.
@@ -56,3 +57,12 @@ def test_separator_is_a_parameter(spark):
     lines = read_ratings_text(spark, _write(LANDING_CSV.replace(",", ";")), file_format="csv", sep=";")
     assert lines.columns == ["userId", "title", "rating"]
     assert lines.count() == 5
+
+
+def test_titles_are_read_back_exactly(spark, tmp_path):
+    """Empty, padded and quoted titles, and one with a line break."""
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('userId,title,rating\n1,,4\n2,"",4\n3, padded ,4\n4,"a ""b"", c\nd",4\n')
+    import_rating_files(spark, str(tmp_path / "in"), str(tmp_path / "data"), multi_line=True)
+    found = {r.user_ref: r.title for r in read_rating_lines(spark, str(tmp_path / "data")).collect()}
+    assert found == {"1": "", "2": "", "3": " padded ", "4": 'a "b", c\nd'}
