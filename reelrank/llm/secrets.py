@@ -117,12 +117,16 @@ def redact_secrets(docs: DataFrame, found: DataFrame) -> DataFrame:
 
         return pd.Series([one(*x) for x in zip(texts, findings)])
 
-    # The address of the content joins, so rows that repeat an id keep their own text.
-    known = found.where(F.size("findings") > 0).select(F.col("blob").alias("secret_blob"), "findings").dropDuplicates(["secret_blob"])
-    joined = docs.alias("d").join(known.alias("k"), _blob("d.text") == F.col("k.secret_blob"), "left")
-    text = F.when(F.col("k.findings").isNull(), F.col("d.text")).otherwise(redact(F.col("d.text"), F.coalesce("k.findings", F.array())))
-    out = joined.withColumn("redacted_text", text)
-    columns = {c: F.col(f"d.{c}") for c in docs.columns} | {"text": F.col("redacted_text")}
+    # The address of the content joins, so rows that repeat an id keep their own text.  Few contents hold secrets;
+    # once they are written, Spark knows if they are small enough to go to the documents.
+    known = found.where(F.size("findings") > 0).select("blob", "findings").dropDuplicates(["blob"])
+    known = materialise(known, "contents-with-secrets")
+    # All columns travel in one, so none can clash with those that are added here.
+    rows = docs.select(F.struct("*").alias("row"), _blob().alias("blob")).join(known, "blob", "left")
+    text = F.when(F.col("findings").isNull(), F.col("row.text")).otherwise(redact(F.col("row.text"), F.coalesce("findings", F.array())))
+    rows = rows.select("row", "findings", text.alias("clean"))
+    columns = {name: F.col("row").getField(name) for name in docs.columns} | {"text": F.col("clean")}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("k.findings").isNull(), F.col("d.n_chars")).otherwise(F.length("redacted_text")).cast(docs.schema["n_chars"].dataType)
-    return out.select(*[column.alias(name) for name, column in columns.items()])
+        length = F.when(F.col("findings").isNull(), columns["n_chars"]).otherwise(F.length("clean"))
+        columns["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
+    return rows.select(*[column.alias(name) for name, column in columns.items()])

@@ -16,7 +16,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -32,6 +32,8 @@ TOKEN_LIMIT = 4096
 MOST_SEGMENTS = 250_000
 # Bytes of text that are worked on at once.
 CHUNK = 1 << 22
+# Characters of a text that one map stands for.
+PIECE = 1 << 14
 _SEGMENT = re.compile(r" *[^ ]+| +")
 
 
@@ -173,31 +175,18 @@ class TokenCounter:
             return ChunkMap(left.head, left.emitted, between.head)
         return ChunkMap(left.head, left.emitted + self._emitted(between.head) + between.emitted, between.tail)
 
-    def _count_long(self, text: str) -> int:
-        pieces = (self.chunk_map(text[i : i + CHUNK]) for i in range(0, len(text), CHUNK))
-        whole = reduce(self.compose, pieces)
-        return self._emitted(whole.head) + whole.emitted + (self._emitted(whole.tail) if whole.tail else 0)
+    def count_text(self, text: str) -> int:
+        """Tokens of one text: the maps of its pieces, of which neighbours are combined until one is left."""
+        # The library takes its own sign for a space as one.
+        text = " " + text.replace("\u2581", " ") if text else ""
+        maps = [self.chunk_map(text[i : i + PIECE]) for i in range(0, len(text), PIECE)] or [ChunkMap("")]
+        while len(maps) > 1:
+            maps = [self.compose(*maps[i : i + 2]) if i + 1 < len(maps) else maps[i] for i in range(0, len(maps), 2)]
+        return self._emitted(maps[0].head) + maps[0].emitted + self._emitted(maps[0].tail or "")
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Tokens of every text (none may be null)."""
-        out = [np.empty(0, np.int64)]
-        for held in in_slices(texts, CHUNK):
-            if len(held) == 1:
-                text = held[0].as_py()
-                out.append(np.array([self._count_long(" " + text) if text else 0]))
-                continue
-            # Single spaces leave a word per segment, and the library adds the first space itself.
-            segments = pc.split_pattern(held, " ")
-            counts = self._transitions.counts(segments.flatten())
-            ends = np.cumsum(pc.list_value_length(segments).to_numpy())
-            emitted = np.append(0, np.cumsum(counts))[ends]
-            counts = np.diff(emitted, prepend=0)
-            counts[pc.equal(held, "").to_numpy(zero_copy_only=False)] = 0
-            spaced = pc.match_substring_regex(held, "^ |  ").to_numpy(zero_copy_only=False)
-            for row in np.flatnonzero(spaced):
-                counts[row] = self._emitted(" " + held[int(row)].as_py())
-            out.append(counts)
-        return np.concatenate(out)
+        return np.array([self.count_text(text.as_py()) for text in texts], np.int64)
 
 
 def _byte_letters() -> dict[str, int]:

@@ -52,7 +52,8 @@ def best_segments(places: list[int], scores: list[float], gap: float) -> list[tu
     ``places`` are the positions of positive ``scores``; every position
     between them adds ``gap`` (negative).
     """
-    stack: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum up to the end
+    # First, last, sum before, sum up to the end, and the nearest earlier one that starts from a lower sum.
+    stack: list[tuple[int, int, float, float, int]] = []
     total, before = 0.0, -1
     for place, score in zip(places, scores):
         total += gap * (place - before - 1)
@@ -61,13 +62,13 @@ def best_segments(places: list[int], scores: list[float], gap: float) -> list[tu
         while True:
             k = len(stack) - 1
             while k >= 0 and stack[k][2] >= left:
-                k -= 1
+                k = stack[k][4]
             if k < 0 or stack[k][3] >= right:
                 break
             first, left = stack[k][0], stack[k][2]
             del stack[k:]
-        stack.append((first, place, left, right))
-    return [(first, last, right - left) for first, last, left, right in stack]
+        stack.append((first, place, left, right, k))
+    return [(first, last, right - left) for first, last, left, right, _ in stack]
 
 
 @dataclass
@@ -128,7 +129,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED
     used.  Without both classes the model finds nothing toxic.
     """
     marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
-    chosen = marked.orderBy(F.xxhash64("doc_id"), "toxic").limit(most)
+    # Once written, the few chosen ids are known to be small enough to go to the texts.
+    chosen = materialise(marked.orderBy(F.xxhash64("doc_id"), "toxic").limit(most), "labelled-choice")
     sample = materialise(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), "labelled-texts")
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
