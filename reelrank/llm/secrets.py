@@ -27,6 +27,8 @@ RULES = (
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     ("hex", re.compile(r"[0-9a-f]{16,}"), 0, 16),
 )
+# What every secret matches, whatever its length.
+MAY_BE_SECRET = "|".join(f"(?i:{pattern.pattern})" if pattern.flags & re.I else pattern.pattern for _, pattern, *_ in RULES)
 FINDING = "struct<kind: string, start: int, end: int>"
 
 
@@ -117,16 +119,16 @@ def redact_secrets(docs: DataFrame, found: DataFrame) -> DataFrame:
 
         return pd.Series([one(*x) for x in zip(texts, findings)])
 
-    # The address of the content joins, so rows that repeat an id keep their own text.  Few contents hold secrets;
-    # once they are written, Spark knows if they are small enough to go to the documents.
-    known = found.where(F.size("findings") > 0).select("blob", "findings").dropDuplicates(["blob"])
-    known = materialise(known, "contents-with-secrets")
     # All columns travel in one, so none can clash with those that are added here.
-    rows = docs.select(F.struct("*").alias("row"), _blob().alias("blob")).join(known, "blob", "left")
+    rows = docs.select(F.struct("*").alias("row"))
+    suspect = F.coalesce(F.col("row.text").rlike(MAY_BE_SECRET), F.lit(False))
+    # Only texts that may hold a secret are moved.  The address of the content joins, so rows that repeat an id keep their own.
+    known = found.where(F.size("findings") > 0).select("blob", "findings").dropDuplicates(["blob"])
+    suspects = rows.where(suspect).withColumn("blob", _blob("row.text")).join(known, "blob", "left")
     text = F.when(F.col("findings").isNull(), F.col("row.text")).otherwise(redact(F.col("row.text"), F.coalesce("findings", F.array())))
-    rows = rows.select("row", "findings", text.alias("clean"))
+    suspects = suspects.select("row", "findings", text.alias("clean"))
     columns = {name: F.col("row").getField(name) for name in docs.columns} | {"text": F.col("clean")}
     if "n_chars" in docs.columns:
         length = F.when(F.col("findings").isNull(), columns["n_chars"]).otherwise(F.length("clean"))
         columns["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
-    return rows.select(*[column.alias(name) for name, column in columns.items()])
+    return rows.where(~suspect).select("row.*").unionByName(suspects.select(*[column.alias(name) for name, column in columns.items()]))
