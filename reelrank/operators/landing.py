@@ -11,8 +11,8 @@ the first reason that applies: ``bad_user``, ``bad_rating`` or
 skipping lines already stored, so reloading the same files changes nothing.
 Both tables are partitioned by landing month; the check for stored lines
 reads only the months present in the batch, and each write is
-range-partitioned on (month, file) so a task writes one or two partition
-folders instead of every month.
+range-partitioned on (month, file, line) so a task writes one or two partition
+folders instead of every month, and a large file is written by several.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def _append_unseen(batch: DataFrame, path: str, months: list, schema: str) -> No
     if exists(spark, path):
         stored = spark.read.schema(schema).parquet(path).where(F.col(DAY_COL).isin(months)).select(DAY_COL, *LINE_KEY)
         batch = batch.join(stored, [DAY_COL, *LINE_KEY], "left_anti").select(*batch.columns)
-    ordered = batch.repartitionByRange(F.col(DAY_COL), F.col("file_name"))
+    ordered = batch.repartitionByRange(DAY_COL, *LINE_KEY)
     ordered.write.mode("append").partitionBy(DAY_COL).parquet(path)
 
 

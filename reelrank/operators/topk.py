@@ -27,6 +27,8 @@ from reelrank.operators.factors import FactorModel
 # Rank-10 factors of so many items take 8 MB of a task.
 ITEMS_PER_BLOCK = 100_000
 USERS_PER_BLOCK = 10_000
+# Smaller blocks would move the item factors more often than the work of a block is worth.
+LEAST_USERS_PER_BLOCK = 1_000
 # Scores held in memory at once per task.
 BLOCK_SCORES = 4_000_000
 
@@ -92,9 +94,9 @@ def top_k_unseen(
         users = users.select("user_id").withColumn("k", F.lit(int(k)))
     users = users.groupBy("user_id").agg(F.max("k").cast("int").alias("k")).where(F.col("k") > 0)
     item_blocks = max(1, -(-model.item_factors.count() // ITEMS_PER_BLOCK))
-    # At least two blocks a core, so that few users still keep the cluster busy.
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    user_blocks = max(2 * cores, -(-model.user_factors.count() // USERS_PER_BLOCK))
+    # Two blocks a core keep the cluster busy, if there are users for them.
+    cores, known = users.sparkSession.sparkContext.defaultParallelism, model.user_factors.count()
+    user_blocks = max(1, min(2 * cores, known // LEAST_USERS_PER_BLOCK), -(-known // USERS_PER_BLOCK))
 
     item_block = F.pmod(F.hash("item_id"), F.lit(item_blocks)).alias("item_block")
     hidden = seen.select("user_id", "item_id", item_block).groupBy("user_id", "item_block")
