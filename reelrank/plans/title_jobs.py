@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import similarity, spelling
+from reelrank.operators import biases, similarity, spelling
 from reelrank.operators.kcore import kcore_filter
 from reelrank.plans.context import current_ratings
 from reelrank.plans.landing_jobs import CURRENT_PRELUDE
@@ -48,6 +48,11 @@ FROM scored QUALIFY rank <= 10"""
 )
 
 
+def rating_biases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's and every title's mean current rating, and what it would be among average titles and users."""
+    return biases.rating_biases(current_ratings(spark, data_dir))
+
+
 def match_titles_to_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title spelling of the rating lines with the catalogue films it names."""
     lines = read_rating_lines(spark, data_dir, ["title", "file_name", "line_no"])
