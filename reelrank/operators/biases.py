@@ -46,13 +46,15 @@ def _title_biases(ratings: DataFrame, penalty: float, largest_error: float) -> D
             state.join(passed, "item_id").withColumn("turn", shrink * F.col("n") * F.col("way") - F.col("passed")).drop("passed"),
             "title-biases",
         )
-        along, across, square = state.agg(
+        # What is left is summed anew in each step, as carried-over rounding errors would outgrow it.
+        before, along, across, square = state.agg(
+            F.sum(F.col("rest") * F.col("rest") / F.col("n")),
             F.sum(F.col("way") * F.col("turn")),
             F.sum(F.col("rest") * F.col("turn") / F.col("n")),
             F.sum(F.col("turn") * F.col("turn") / F.col("n")),
         ).first()
-        step = left / along
-        before, left = left, max(left - 2 * step * across + step * step * square, 0.0)
+        step = before / along
+        left = max(before - 2 * step * across + step * step * square, 0.0)
         rest = F.col("rest") - step * F.col("turn")
         state = state.select(
             "item_id",

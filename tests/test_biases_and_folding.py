@@ -53,9 +53,11 @@ def test_biases_without_ratings_and_without_differences(spark):
     assert [r.fair_rating for r in same] == [4.0] * 3
 
 
-def test_biases_of_current_ratings(spark, tiny_dir):
-    rows = [tuple(r) for r in current_ratings(spark, tiny_dir).select("user_id", "title", "rating").collect()]
-    want, found = fair_ratings(rows), found_biases(title_jobs.rating_biases_job(spark, tiny_dir))
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_biases_of_current_ratings(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = [tuple(r) for r in current_ratings(spark, data_dir).select("user_id", "title", "rating").collect()]
+    want, found = fair_ratings(rows), found_biases(title_jobs.rating_biases_job(spark, data_dir))
     assert found.keys() == want.keys()
     assert max(abs(row.fair_rating - want[name]) for name, row in found.items()) < 2e-4
 
