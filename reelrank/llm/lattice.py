@@ -11,6 +11,7 @@ vectors that meet in a cell are compared, by their exact cosine.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, product
 
@@ -25,13 +26,18 @@ from reelrank.sources.tables import read_table
 from reelrank.storage import materialise
 
 LEAST_COSINE = 0.98
-TABLES = 4
-# Lattice blocks per table: more blocks make more and smaller cells.
-BLOCKS = 2
 # Neighbouring cells that a vector visits besides its own.
 NEIGHBOURS = 2
-# Size of a cell, as the projected length that one lattice unit stands for.
-CELL = 0.25
+# A lattice unit, measured in the usual distance of two vectors that just link, as eight directions show it.
+UNIT = 2.5 * 2**0.5
+# Random vectors that one cell of a table may hold on average, whatever their number.
+CELL_ROWS = 100
+# Measured with these settings on random vectors: each lattice block divides the cells by so many,
+CELLS_PER_BLOCK = 300
+# and of the pairs that just link, so many meet in a table of two blocks, and in one of a block more.
+MEET_IN_TWO, MEET_IN_MORE = 0.74, 0.71
+# Pairs that just link and meet in no table.
+MISSED = 0.005
 # Vectors of one cell that a task compares with each other.
 TILE_ROWS = 2048
 
@@ -88,6 +94,19 @@ class LatticeTables:
         return out
 
 
+def lattice_for(rows: int, width: int, least_cosine: float, neighbours: int = NEIGHBOURS) -> LatticeTables:
+    """Tables that find pairs equally well at any number and width of vectors.
+
+    Wider vectors show less of their distance in eight directions, so their
+    cells are smaller.  More vectors take more lattice blocks, so that cells
+    stay small, and more tables, as fewer pairs then meet in each.
+    """
+    blocks = max(2, math.ceil(math.log(max(rows, 1) / CELL_ROWS, CELLS_PER_BLOCK)))
+    tables = math.ceil(math.log(MISSED) / math.log(1 - MEET_IN_TWO * MEET_IN_MORE ** (blocks - 2)))
+    distance = math.sqrt(2 * max(1 - least_cosine, 1e-4))
+    return LatticeTables(width, tables, blocks, neighbours, UNIT * distance * math.sqrt(8 / max(width, 8 * blocks)))
+
+
 def _units(vectors: pd.Series, width: int) -> np.ndarray:
     """Unit vectors in double precision from packed ones."""
     out = np.frombuffer(b"".join(vectors), np.float64 if len(vectors.iloc[0]) == 8 * width else np.float32)
@@ -114,10 +133,7 @@ def near_duplicate_vectors(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str = "label",
-    tables: int = TABLES,
-    blocks: int = BLOCKS,
     neighbours: int = NEIGHBOURS,
-    cell: float = CELL,
 ) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``least_cosine``.
 
@@ -142,8 +158,9 @@ def near_duplicate_vectors(
         rows.where(usable).groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")),
         "distinct-vectors",
     )
-    width = classes.agg(F.max(F.size("vector"))).first()[0] or 1
-    lattice = LatticeTables(width, tables, blocks, neighbours, cell)
+    width, different = classes.agg(F.max(F.size("vector")), F.count(F.lit(1))).first()
+    width = width or 1
+    lattice = lattice_for(different, width, least_cosine, neighbours)
     visits = 1 + neighbours
     dtype = np.float64 if kind == "double" else np.float32
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.components import connected_components
 from reelrank.llm.fingerprints import simhash
 from reelrank.llm.groups import LinkedRows
-from reelrank.llm.lattice import e8_neighbours, near_duplicate_vectors, nearest_e8
+from reelrank.llm.lattice import e8_neighbours, lattice_for, near_duplicate_vectors, nearest_e8
 from reelrank.llm.simhash import _probes, near_duplicates, probe_plan
 
 
@@ -92,6 +92,21 @@ def test_nearest_lattice_point_has_no_nearer_neighbour():
     assert (((points[:, None] - around) ** 2).sum(2).min(1) >= distance - 1e-9).all()
 
 
+@pytest.mark.parametrize("rows", [10**4, 10**8, 10**10])
+@pytest.mark.parametrize("width", [16, 64, 768])
+def test_cells_find_pairs_and_stay_small_at_any_size(rows, width):
+    random = np.random.default_rng(width)
+    one, other = (x / np.linalg.norm(x, axis=1)[:, None] for x in random.normal(size=(2, 2000, width)))
+    across = other - (other * one).sum(1)[:, None] * one
+    near = 0.98 * one + (1 - 0.98**2) ** 0.5 * across / np.linalg.norm(across, axis=1)[:, None]
+    lattice = lattice_for(rows, width, 0.98)
+    a, b, c = (lattice.cells(x) for x in (one, near, other))
+    assert ((a[:, :, :1] == b) | (b[:, :, :1] == a)).any((1, 2)).mean() >= 0.98
+    # Of all pairs of unrelated vectors, hardly any share a cell.
+    _, sizes = np.unique(np.concatenate([a, c])[:, 0, 0], return_counts=True)
+    assert (sizes * (sizes - 1)).sum() / 4000**2 < 1e-4
+
+
 def test_vector_links_equal_brute_force(spark):
     random = np.random.default_rng(5)
     centres = random.normal(size=(40, 64))
