@@ -92,7 +92,8 @@ def ratings_at_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.min("ended").alias("ended"))
     )
     asked = moments.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(LENGTHS)))).withColumn("place", _stretch(F.col("time"), F.col("length")))
-    then = asked.join(ended, place).groupBy("user_id", "time").agg(F.min("ended").alias("ended"))
+    # A moment has a row for each length, too many to be sent to every task, which Spark does not foresee.
+    then = asked.hint("merge").join(ended, place).groupBy("user_id", "time").agg(F.min("ended").alias("ended"))
     last = F.least("latest", "ended")
     n_rated = F.coalesce("n_rated", F.lit(0)).cast("long")
     found = standing.join(then, ["user_id", "time"], "left").select(
