@@ -5,6 +5,10 @@ from __future__ import annotations
 import re
 from datetime import datetime, timedelta
 
+import numpy as np
+import pandas as pd
+
+from reelrank.operators import topk
 from reelrank.operators.current import line_events
 from reelrank.operators.standing import ratings_at_requests
 
@@ -20,3 +24,17 @@ def test_moments_of_all_lengths_are_not_broadcast(spark, capsys):
     found.explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if re.search(r"Join .*length#.*place#", line)]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_best_items_beyond_the_first_ones():
+    """Most items are only compared with what the first ones reach; equal scores go to the smallest id."""
+    draw = np.random.default_rng(4)
+    factors = {"items": draw.integers(0, 4, (90, 3)).astype("float32"), "users": draw.integers(0, 4, (25, 3)).astype("float32")}
+    items = pd.DataFrame({"item_id": draw.permutation(90) + 7, "features": list(factors["items"])})
+    seen = [None if n % 2 else draw.choice(120, 60, replace=False) for n in range(25)]
+    users = pd.DataFrame({"user_id": range(25), "k": [1 + n % 2 for n in range(25)], "features": list(factors["users"]), "seen": seen})
+    want = []
+    for user, k, vector, hidden in zip(users["user_id"], users["k"], factors["users"], seen):
+        scored = [(-float(vector @ f), i) for i, f in zip(items["item_id"], factors["items"]) if hidden is None or i not in hidden]
+        want += [(user, rank, i, -s) for rank, (s, i) in enumerate(sorted(scored)[:k], 1)]
+    assert list(topk._scorer(500, 4)(users, items).itertuples(index=False, name=None)) == want
