@@ -25,6 +25,8 @@ from reelrank.operators.indexing import dense_index
 from reelrank.storage import checkpoint_root
 
 INT_MAX = 2**31 - 1
+# ALS keeps on disk what it has moved since its last checkpoint: all user factors, several times an iteration.
+CHECKPOINT_INTERVAL = 2
 FEATURES_TYPE = T.ArrayType(T.FloatType())
 
 
@@ -72,7 +74,7 @@ def train_als(
     solves fit one task as the cluster grows.
     """
     spark = train.sparkSession
-    checkpoint_root(spark)  # ALS checkpoints its factor RDDs every 10 iterations
+    checkpoint_root(spark)  # ALS checkpoints its item factors there
     rows = train.select(user_col, item_col, rating_col).where(
         F.col(user_col).isNotNull() & F.col(item_col).isNotNull() & F.col(rating_col).isNotNull()
     )
@@ -97,6 +99,7 @@ def train_als(
         itemCol="_i",
         ratingCol=rating_col,
         coldStartStrategy="drop",
+        checkpointInterval=CHECKPOINT_INTERVAL,
     )
     if seed is not None:
         als = als.setSeed(int(seed))

@@ -10,6 +10,7 @@ import pandas as pd
 
 from reelrank.operators import topk
 from reelrank.operators.current import line_events
+from reelrank.operators.factors import train_als
 from reelrank.operators.standing import ratings_at_requests
 
 NOON = datetime(2024, 5, 1, 12)
@@ -38,3 +39,14 @@ def test_best_items_beyond_the_first_ones():
         scored = [(-float(vector @ f), i) for i, f in zip(items["item_id"], factors["items"]) if hidden is None or i not in hidden]
         want += [(user, rank, i, -s) for rank, (s, i) in enumerate(sorted(scored)[:k], 1)]
     assert list(topk._scorer(500, 4)(users, items).itertuples(index=False, name=None)) == want
+
+
+def test_training_does_not_keep_what_all_iterations_moved(spark):
+    def shuffles() -> set[str]:
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return set(re.findall(r"shuffle_(\d+)_", disk.getAllFiles().toString()))
+
+    rows = [(u, i, float(1 + (u * i) % 5)) for u in range(30) for i in range(12)]
+    before = shuffles()
+    train_als(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), rank=2, max_iter=9)
+    assert len(shuffles() - before) < 9
