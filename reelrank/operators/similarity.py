@@ -3,12 +3,16 @@
 The similarity of all titles is the product of the rating matrix with itself.
 Emitting a row for every two titles of every user would let one busy user
 fill a task, so the product is taken in blocks.  Titles are dealt into blocks
-of bounded width and users into blocks of bounded size.  Two blocks of titles
-and one of users meet in one task, which adds up their products in place.
+of bounded width.  Two blocks of titles meet in one task, which reads what
+each user gave to both, adds up the products in place and returns only the
+best neighbours that the blocks have for each other's titles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import Any
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,51 +23,84 @@ from reelrank.storage import materialise
 
 # Two blocks of titles take 64 MB of sums.
 TITLES_PER_BLOCK = 2_048
-ROWS_PER_BLOCK = 1_000_000
 # Products that a task holds before it adds them up.
 AT_ONCE = 2_000_000
-PRODUCTS_SCHEMA = "left long, right long, product double, n_common long"
+NEIGHBOURS_SCHEMA = "item_id long, similar long, similarity double, n_common long"
+
 
+def _best_neighbours(title_blocks: int, width: int, neighbours: int, at_once: int):
+    """The function for two blocks of titles; it runs without this package.
 
-def _products(title_blocks: int, width: int, at_once: int):
-    """The function for the ratings of two blocks of titles by one block of users; it runs without this package."""
+    A row holds the places and ratings of one user's titles in either block.
+    Where ``is_total`` is set, it holds all titles and their sums of squares.
+    """
 
-    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        first, second = rows["first"].iloc[0], rows["second"].iloc[0]
-        block, place = rows["item_id"] % title_blocks, rows["item_id"] // title_blocks
-        users, ratings, place = rows["user_id"].to_numpy(), rows["rating"].to_numpy(), place.to_numpy()
-        left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
-        right = right[np.argsort(users[right], kind="stable")]
-        starts = np.searchsorted(users[right], users[left])
-        counts = np.searchsorted(users[right], users[left], "right") - starts
-        ends = np.cumsum(counts)
+    def find(key: tuple[Any, ...], users: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first, second = key
         products, common = np.zeros(width * width), np.zeros(width * width, np.int64)
-        begin = 0
-        while begin < len(left):
-            done = ends[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(ends, done + at_once, "right")))
-            some = counts[begin:end]
-            here = np.repeat(left[begin:end], some)
-            there = right[np.arange(len(here)) + np.repeat(starts[begin:end] - (ends[begin:end] - some - done), some)]
-            pair = place[here] * width + place[there]
-            products += np.bincount(pair, ratings[here] * ratings[there], width * width)
-            common += np.bincount(pair, minlength=width * width)
-            begin = end
-        found = np.flatnonzero(common)
-        left_id, right_id = found // width * title_blocks + first, found % width * title_blocks + second
-        # Within one block every two titles meet twice.
-        once = (left_id < right_id) | (first != second)
-        columns = left_id, right_id, products[found], common[found]
-        return pd.DataFrame({name: column[once] for name, column in zip(("left", "right", "product", "n_common"), columns)})
-
-    return add_up
+        squares = np.ones((2, width))
+        waiting, size = [], 0
+
+        def add_up():
+            pair, product = (np.concatenate(x) for x in zip(*waiting))
+            np.add(products, np.bincount(pair, product, width * width), out=products)
+            np.add(common, np.bincount(pair, minlength=width * width), out=common)
+            waiting.clear()
+
+        for rows in users:
+            for total in rows[rows["is_total"]].itertuples():
+                squares[0][total.places], squares[1][total.other_places] = total.ratings, total.other_ratings
+            rows = rows[~rows["is_total"]]
+            if rows.empty:
+                continue
+            left, given, right, others = (np.concatenate(list(rows[c])) for c in ("places", "ratings", "other_places", "other_ratings"))
+            n_left, n_right = (np.array([len(x) for x in rows[c]]) for c in ("places", "other_places"))
+            # Each rating on the left meets all those of its user on the right.
+            counts, starts = np.repeat(n_right, n_left), np.repeat(np.cumsum(n_right) - n_right, n_left)
+            ends = np.cumsum(counts)
+            begin = 0
+            while begin < len(left):
+                done = ends[begin - 1] if begin else 0
+                end = max(begin + 1, int(np.searchsorted(ends, done + at_once, "right")))
+                some = counts[begin:end]
+                here = np.repeat(np.arange(begin, end), some)
+                there = np.arange(len(here)) + np.repeat(starts[begin:end] - (ends[begin:end] - some - done), some)
+                waiting.append((left[here].astype(np.int64) * width + right[there], given[here] * others[there]))
+                size += len(here)
+                if size >= at_once:
+                    add_up()
+                    size = 0
+                begin = end
+        if waiting:
+            add_up()
+
+        met = np.flatnonzero(common)
+        similarity = np.full(width * width, -np.inf)
+        cosines = products[met] / np.sqrt(squares[0][met // width] * squares[1][met % width])
+        similarity[met] = np.floor(cosines * 1e9 + 0.5) / 1e9
+        similarity, common = similarity.reshape(width, width), common.reshape(width, width)
+        if first == second:
+            np.fill_diagonal(similarity, -np.inf)
+        # Within one block every two titles meet both ways.
+        sides = [(similarity, common, first, second), (similarity.T, common.T, second, first)][: 1 + (first != second)]
+        for table, n_common, own, other in sides:
+            spare = max(0, width - neighbours)
+            least = np.partition(table, spare, axis=1)[:, spare]
+            if width < neighbours:
+                least[:] = -np.inf
+            title, similar = np.nonzero((table >= least[:, None]) & (table > -np.inf))
+            order = np.lexsort((similar, -table[title, similar], title))
+            title, similar = title[order], similar[order]
+            best = np.arange(len(title)) - np.searchsorted(title, title) < neighbours
+            title, similar = title[best], similar[best]
+            columns = title * title_blocks + own, similar * title_blocks + other, table[title, similar], n_common[title, similar]
+            yield pd.DataFrame(dict(zip(("item_id", "similar", "similarity", "n_common"), columns)))
+
+    return find
 
 
 def similar_titles(
-    ratings: DataFrame,
-    neighbours: int = 10,
-    titles_per_block: int = TITLES_PER_BLOCK,
-    rows_per_block: int = ROWS_PER_BLOCK,
+    ratings: DataFrame, neighbours: int = 10, titles_per_block: int = TITLES_PER_BLOCK, at_once: int = AT_ONCE
 ) -> DataFrame:
     """The ``neighbours`` titles most similar to each title: ``title, rank, similar_title, similarity, n_common``.
 
@@ -77,31 +114,25 @@ def similar_titles(
     rows = materialise(ratings.join(titles, "title").select("user_id", "item_id", F.col("rating").cast("double")), "ratings-by-title")
     number = titles.count()
     title_blocks = max(1, -(-number // titles_per_block))
-    width = -(-number // title_blocks)
-    user_blocks = max(1, -(-rows.count() // rows_per_block))
-    own, other = F.col("item_id") % title_blocks, F.col("other")
-    placed = (
-        rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(title_blocks - 1))))
-        .withColumn("first", F.least(own, other.cast("long")))
-        .withColumn("second", F.greatest(own, other.cast("long")))
-        .withColumn("users", F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)))
-        .drop("other")
-    )
-    products = (
-        placed.groupBy("first", "second", "users")
-        .applyInPandas(_products(title_blocks, width, AT_ONCE), PRODUCTS_SCHEMA)
-        .groupBy("left", "right")
-        .agg(F.sum("product").alias("product"), F.sum("n_common").alias("n_common"))
+    width = max(1, -(-number // title_blocks))
+    squares = rows.groupBy("item_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("rating"))
+    entries = rows.withColumn("is_total", F.lit(False)).unionByName(squares.withColumns({"user_id": F.lit(0), "is_total": F.lit(True)}))
+    entry = F.struct((F.col("item_id") / title_blocks).cast("int").alias("place"), "rating")
+    whose = ["user_id", "is_total"]
+    lists = (
+        entries.groupBy(*whose, (F.col("item_id") % title_blocks).alias("first"))
+        .agg(F.collect_list(entry).alias("entries"))
+        .select(*whose, "first", F.col("entries.place").alias("places"), F.col("entries.rating").alias("ratings"))
     )
-    squares = rows.groupBy("item_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("squares"))
-    similarity = F.round(F.col("product") / F.sqrt(F.col("left_squares") * F.col("right_squares")), 9)
-    both_ways = F.array(*(F.struct(F.col(a).alias("item_id"), F.col(b).alias("similar")) for a, b in (("left", "right"), ("right", "left"))))
+    lists = materialise(lists, "ratings-by-block")
+    others = lists.toDF(*whose, "second", "other_places", "other_ratings")
     order = Window.partitionBy("item_id").orderBy(F.desc("similarity"), "similar")
     best = (
-        products.join(squares.select(F.col("item_id").alias("left"), F.col("squares").alias("left_squares")), "left")
-        .join(squares.select(F.col("item_id").alias("right"), F.col("squares").alias("right_squares")), "right")
-        .select(F.explode(both_ways).alias("pair"), similarity.alias("similarity"), "n_common")
-        .select("pair.*", "similarity", "n_common")
+        lists.join(others, whose)
+        .where("first <= second")
+        .drop("user_id")
+        .groupBy("first", "second")
+        .applyInPandas(_best_neighbours(title_blocks, width, neighbours, at_once), NEIGHBOURS_SCHEMA)
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= neighbours)
     )

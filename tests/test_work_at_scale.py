@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 
-from reelrank.operators import topk
+from reelrank.operators import similarity, topk
 from reelrank.operators.current import line_events
 from reelrank.operators.factors import train_als
 from reelrank.operators.standing import ratings_at_requests
@@ -41,6 +41,17 @@ def test_best_items_beyond_the_first_ones():
     assert list(topk._scorer(500, 4)(users, items).itertuples(index=False, name=None)) == want
 
 
+def test_two_blocks_of_titles_return_only_the_best_neighbours():
+    width, batches = 50, []
+    for _ in range(3):
+        places, ratings = np.arange(width), np.random.default_rng(1).integers(1, 11, width) / 2
+        own = {"places": [places] * 4, "ratings": [ratings] * 4}
+        batches.append(pd.DataFrame({**own, "other_places": own["places"], "other_ratings": own["ratings"], "is_total": False}))
+    found = pd.concat(similarity._best_neighbours(2, width, 3, 1_000)((0, 1), iter(batches)))
+    assert len(found) == 2 * width * 3
+    assert set(found["n_common"]) == {12}
+
+
 def test_training_does_not_keep_what_all_iterations_moved(spark):
     def shuffles() -> set[str]:
         disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
