@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.operators.landing import clean_lines, validate_lines
 from reelrank.streaming.ingest import read_landing_stream
+from reelrank.streaming.state import state_on_disk
 
 
 def daily_user_activity(lines: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def start_daily_activity_stream(
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def current_activity(spark: SparkSession, table_path: str, lateness: str = "3 days") -> DataFrame:

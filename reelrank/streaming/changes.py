@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.operators.current import change_events, current_view, line_events, merge_events
 from reelrank.sources.tables import RATING_CHANGE_SCHEMA
 from reelrank.streaming.ingest import read_landing_stream
+from reelrank.streaming.state import state_on_disk
 
 
 def start_changes_stream(
@@ -39,7 +40,8 @@ def start_changes_stream(
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def current_ratings(ratings: DataFrame, table_path: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 The keys of counted lines and the counts per title are checkpointed state,
 so a line counts once however late it or its copy lands.  No watermark
-removes keys: at scale, keep the state on disk
-(``spark.sql.streaming.stateStore.providerClass`` with the RocksDB provider).
+removes keys, so the state is kept on disk (see :mod:`reelrank.streaming.state`).
 
 Each micro-batch emits the titles whose count changed; they are appended to
 the popularity table with the batch id, and :func:`current_popularity`
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.streaming.ingest import read_landing_stream
+from reelrank.streaming.state import state_on_disk
 
 
 def title_counts(lines: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def start_popularity_stream(
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def current_popularity(spark: SparkSession, table_path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from reelrank.operators import similarity, topk
 from reelrank.operators.current import line_events
 from reelrank.operators.factors import train_als
 from reelrank.operators.standing import ratings_at_requests
+from reelrank.streaming.activity import current_activity, start_daily_activity_stream
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -61,3 +63,14 @@ def test_training_does_not_keep_what_all_iterations_moved(spark):
     before = shuffles()
     train_als(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), rank=2, max_iter=9)
     assert len(shuffles() - before) < 9
+
+
+def test_activity_stream_keeps_its_state_on_disk(spark, tmp_path):
+    schema = "user_ref string, title string, rating string, rated_at timestamp, file_name string, line_no int, ingested_at timestamp"
+    settings = spark.conf.getAll
+    lines = [("1", "a", "4", NOON, "f", 1, NOON), ("1", "b", "4", NOON, "f", 2, NOON), ("1", "b", "4", NOON, "f", 2, NOON)]
+    spark.createDataFrame(lines, schema).write.parquet(f"{tmp_path}/landing")
+    start_daily_activity_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    assert [r.n for r in current_activity(spark, f"{tmp_path}/table").collect()] == [2]
+    assert {".changelog", ".zip"} & {path.suffix for path in Path(tmp_path, "checkpoint", "state").rglob("*")}
+    assert spark.conf.getAll == settings
