@@ -10,8 +10,9 @@ of the data.
 slices of the hash range, as many as the group's own size calls for.  A
 group that fits one cell is ranked as a whole.  For the others, the row
 counts of the cells tell how many rows are still to be taken when a cell
-begins.  Both helper tables hold large groups only, so they are small beside
-the rows, which are shuffled once, by group and cell.
+begins.  Both helper tables hold large groups only, at most a row or two for
+every 100,000 of the data.  They are sent to all tasks, so the rows themselves
+are shuffled once, by group and cell, and never sorted by group alone.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def flag_smallest_per_group(
         .withColumn("_cells", F.ceil(F.col("_size") / cell_rows))
     )
     cell = F.floor(F.col("_hkey") * F.col("_cells") / HASH_RANGE)
-    rows = keyed.join(large, F.col(group_col).eqNullSafe(F.col("_large")), "left").withColumn(
+    rows = keyed.join(F.broadcast(large), F.col(group_col).eqNullSafe(F.col("_large")), "left").withColumn(
         "_cell", F.coalesce(cell, F.lit(0))
     )
     earlier = Window.partitionBy("_of").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,7 +68,7 @@ def flag_smallest_per_group(
     # Only large groups have an entry there; any other is one cell, whose rows are its size.
     take = F.when(F.col("_size").isNull(), count_to_take(one.over(in_cell))).otherwise(F.col("_left"))
     return (
-        rows.join(still_to_take, same_cell, "left")
+        rows.join(F.broadcast(still_to_take), same_cell, "left")
         .withColumn(flag_col, F.row_number().over(in_cell.orderBy("_hkey", *tie_cols)) <= take)
         .select(*df.columns, flag_col)
     )

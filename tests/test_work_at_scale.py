@@ -8,10 +8,12 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from reelrank.operators import similarity, topk
 from reelrank.operators.current import line_events
 from reelrank.operators.factors import train_als
+from reelrank.operators.splitting import split_user_holdout
 from reelrank.operators.standing import ratings_at_requests
 from reelrank.streaming.activity import current_activity, start_daily_activity_stream
 
@@ -65,6 +67,28 @@ def test_training_does_not_keep_what_all_iterations_moved(spark):
     assert len(shuffles() - before) < 9
 
 
+def _plan(df, capsys) -> str:
+    df.explain()
+    return capsys.readouterr().out
+
+
+@pytest.fixture
+def broadcast_below(spark):
+    """Sets the size up to which Spark itself sends a table to all tasks."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    yield lambda size: spark.conf.set(name, size)
+    spark.conf.set(name, before)
+
+
+def test_rows_are_shuffled_once_to_pick_some_of_each_group(spark, capsys, broadcast_below):
+    broadcast_below(-1)
+    rows = spark.range(100).selectExpr("id % 7 AS user_id", "'f' AS file_name", "CAST(id AS int) AS line_no")
+    flagged = split_user_holdout(rows, 0.8, 42)
+    assert flagged.where("split = 'test'").count() == 21
+    assert "SortMergeJoin" not in _plan(flagged, capsys)
+
+
 def test_activity_stream_keeps_its_state_on_disk(spark, tmp_path):
     schema = "user_ref string, title string, rating string, rated_at timestamp, file_name string, line_no int, ingested_at timestamp"
     settings = spark.conf.getAll
