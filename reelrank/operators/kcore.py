@@ -194,10 +194,11 @@ def kcore_filter(
     """
     edges = interaction_edges(df, user_col, item_col)
     final, rounds = kcore_edges(edges, k, user_col, item_col, max_rounds, state_dir)
-    # A row is in the core exactly when both its user and its item are.
+    # A row is in the core exactly when both its user and its item are.  The ids are written first, so that
+    # Spark knows how few they are and need not shuffle whole rows to meet them; items, the fewest, come first.
     rows = df
-    for column in (user_col, item_col):
-        rows = rows.join(final.select(column).distinct(), column, "left_semi")
+    for column in (item_col, user_col):
+        rows = rows.join(materialise(final.select(column).distinct(), "kcore-ids"), column, "left_semi")
     rows = rows.select(*df.columns)
     return KCoreResult(rows=rows, rounds=rounds, edges=final)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import random
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from reelrank.operators.kcore import kcore_filter
@@ -58,12 +57,8 @@ def prepare_training_data(
     if kcore_k is not None:
         core = kcore_filter(rows, kcore_k, state_dir=state_dir)
         rows, rounds = core.rows, core.rounds
-    # The splitters read their input twice (a group-size probe, then the
-    # split itself); the core rows are kept for that and released after.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        split(rows, splitter, split_fraction, run_seed).write.mode("overwrite").parquet(out_path)
-    finally:
-        rows.unpersist()
+    # The splitters also read a few columns of their input to choose rows.  Reading them again costs less
+    # than keeping whole rows, which would take the memory that the split sorts in.
+    split(rows, splitter, split_fraction, run_seed).write.mode("overwrite").parquet(out_path)
     spark.createDataFrame([(rounds,)], "kcore_rounds int").write.mode("overwrite").parquet(rounds_path)
     return Prepared(spark.read.parquet(out_path), out_path, rounds)

@@ -13,6 +13,7 @@ import pytest
 from reelrank.operators import similarity, topk
 from reelrank.operators.current import line_events
 from reelrank.operators.factors import train_als
+from reelrank.operators.kcore import kcore_filter
 from reelrank.operators.splitting import split_user_holdout
 from reelrank.operators.standing import ratings_at_requests
 from reelrank.streaming.activity import current_activity, start_daily_activity_stream
@@ -89,6 +90,14 @@ def test_rows_are_shuffled_once_to_pick_some_of_each_group(spark, capsys, broadc
     assert "SortMergeJoin" not in _plan(flagged, capsys)
 
 
+def test_rows_are_not_shuffled_to_meet_few_core_ids(spark, capsys, broadcast_below):
+    broadcast_below(30_000)
+    rows = spark.range(90_000).selectExpr("id % 300 AS user_id", "id DIV 300 AS item_id", "'x' AS title")
+    core = kcore_filter(rows, 10).rows
+    assert core.count() == 90_000
+    assert "SortMergeJoin" not in _plan(core, capsys)
+
+
 def test_activity_stream_keeps_its_state_on_disk(spark, tmp_path):
     schema = "user_ref string, title string, rating string, rated_at timestamp, file_name string, line_no int, ingested_at timestamp"
     settings = spark.conf.getAll
