@@ -72,11 +72,6 @@ class Transitions:
             del self._rows[segment]
         return rows
 
-    def counts(self, segments: pa.Array) -> np.ndarray:
-        """Number of tokens that each segment emits."""
-        rows = self._look_up(segments)
-        return self._ends[rows + 1] - self._ends[rows]
-
     def ids(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all segments in a row, and the number from each segment."""
         rows = self._look_up(segments)
@@ -131,15 +126,13 @@ class TokenCounter:
     before any text, so each segment is compiled without its first one.
     """
 
-    def __init__(self, model_path: str) -> None:
+    def __init__(self, model_path: str, most: int = MOST_SEGMENTS) -> None:
         import sentencepiece
 
-        model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        space = model.piece_to_id("\u2581")
-
-        self._transitions = Transitions(
-            lambda segments: _flat([tokens or [space] for tokens in model.encode(segments, num_threads=1)])
-        )
+        self._model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        self._most = most
+        # A count needs no ids, so only the number of tokens is kept for a segment.
+        self._sizes: dict[str, int] = {}
 
     @staticmethod
     def _segments(text: str) -> list[str]:
@@ -149,7 +142,16 @@ class TokenCounter:
         return text[1:].split(" ") if text else []
 
     def _emitted(self, text: str) -> int:
-        return int(self._transitions.counts(pa.array(self._segments(text), pa.string())).sum())
+        segments, sizes = self._segments(text), self._sizes
+        free = max(self._most - len(sizes), 0)
+        new = list(set(segments).difference(sizes))
+        if new:
+            # A segment of one space is empty here and emits that space.
+            sizes.update(zip(new, (len(tokens) or 1 for tokens in self._model.encode(new, num_threads=1))))
+        total = sum(map(sizes.__getitem__, segments))
+        for segment in new[free:]:
+            del sizes[segment]
+        return total
 
     def chunk_map(self, text: str) -> ChunkMap:
         """The map of a piece of text, which may be cut anywhere."""
