@@ -39,8 +39,12 @@ QUARANTINE_SCHEMA = f"file_name string, line_no int, user_ref string, rating_tex
 
 
 def drop_redelivered_rows(lines: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
-    """One row per line key; copies of a re-delivered line are identical."""
-    return lines.dropDuplicates(list(keys))
+    """One row per line key; copies of a re-delivered line are identical.
+
+    Copies are rare, so lines are dealt out by key before any are looked for:
+    to do so in each task's own lines first would sort them all for nothing.
+    """
+    return lines.repartition(*keys).dropDuplicates(list(keys))
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:

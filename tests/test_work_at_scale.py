@@ -14,6 +14,7 @@ from reelrank.operators import similarity, topk
 from reelrank.operators.current import line_events
 from reelrank.operators.factors import train_als
 from reelrank.operators.kcore import kcore_filter
+from reelrank.operators.landing import drop_redelivered_rows
 from reelrank.operators.splitting import split_user_holdout
 from reelrank.operators.standing import ratings_at_requests
 from reelrank.streaming.activity import current_activity, start_daily_activity_stream
@@ -98,6 +99,14 @@ def test_rows_are_not_shuffled_to_meet_few_core_ids(spark, capsys, broadcast_bel
     assert "SortMergeJoin" not in _plan(core, capsys)
 
 
+def test_lines_are_not_sorted_before_they_are_dealt_out_to_find_copies(spark, capsys):
+    lines = spark.range(40).selectExpr("'f' AS file_name", "CAST(id % 20 AS int) AS line_no", "concat('t', id % 20) AS title")
+    once = drop_redelivered_rows(lines)
+    assert sorted(r.line_no for r in once.collect()) == list(range(20))
+    below = _plan(once, capsys).rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in below and "Sort" not in below
+
+
 def test_activity_stream_keeps_its_state_on_disk(spark, tmp_path):
     schema = "user_ref string, title string, rating string, rated_at timestamp, file_name string, line_no int, ingested_at timestamp"
     settings = spark.conf.getAll
