@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.running import LATEST, with_earlier
+from reelrank.storage import materialise
 
 LINE_ORDER = ["rated_at", "file_name", "line_no"]
 PAUSE_MINUTES = 30
@@ -51,8 +52,9 @@ def rating_sessions(lines: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> Dat
     is why the sittings are found by their first lines and not by a session
     window, where one task would get all lines of a user.
     """
-    timed = lines.where("rated_at is not null").select("user_id", "title", *LINE_ORDER, "rating")
-    times = timed.groupBy("user_id", "rated_at").agg(F.count(F.lit(1)).alias("_lines"))
+    # Written once, as sittings are found from their times alone and then counted from all of them.
+    timed = materialise(lines.where("rated_at is not null").select("user_id", "title", "rated_at", "rating"), "timed-lines")
+    times = timed.select("user_id", "rated_at").distinct()
     with_pause = with_earlier(times, ["user_id"], ["rated_at"], {"_previous": (LATEST, F.col("rated_at"))})
     follows = F.coalesce(_seconds_between("_previous", "rated_at") <= 60 * pause_minutes, F.lit(False))
     starts = with_pause.select("user_id", "rated_at", F.when(~follows, F.col("rated_at")).alias("_start"))

@@ -13,6 +13,7 @@ import pytest
 from reelrank.operators import similarity, topk
 from reelrank.operators.current import line_events
 from reelrank.operators.factors import train_als
+from reelrank.operators.history import rating_sessions
 from reelrank.operators.kcore import kcore_filter
 from reelrank.operators.landing import drop_redelivered_rows
 from reelrank.operators.splitting import split_user_holdout
@@ -107,6 +108,16 @@ def test_lines_are_not_sorted_before_they_are_dealt_out_to_find_copies(spark, ca
     assert "Aggregate" not in below and "Sort" not in below
 
 
+def test_lines_are_worked_out_once_to_find_sittings(spark, capsys):
+    lines = spark.range(6).selectExpr(
+        "1L AS user_id", "concat('t', id) AS title", "4.0D AS rating", "timestamp_seconds(id * 1500 + id DIV 3 * 9000) AS rated_at",
+        "'f' AS file_name", "CAST(id AS int) AS line_no",
+    )
+    sittings = rating_sessions(lines)
+    assert sorted(r.n_ratings for r in sittings.collect()) == [3, 3]
+    assert "Range (" in _plan(lines, capsys) and "Range (" not in _plan(sittings, capsys)
+
+
 def test_activity_stream_keeps_its_state_on_disk(spark, tmp_path):
     schema = "user_ref string, title string, rating string, rated_at timestamp, file_name string, line_no int, ingested_at timestamp"
     settings = spark.conf.getAll
