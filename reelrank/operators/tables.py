@@ -76,12 +76,14 @@ def merge_into(
     key = schema.names[0]
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias(BUCKET)
     incoming = incoming.where(F.col(key).isNotNull())
-    touched = incoming.select(bucket).distinct()
     known = exists(spark, path)
     if known:
+        touched = incoming.select(bucket).distinct()
         folders = [row[0] for row in touched.collect()]
         stored = spark.read.schema(schema).parquet(path).where(F.col(BUCKET).isin(folders) & F.col(key).isNotNull()).select(*schema.names)
     else:
+        # A new table gets all its folders, which spares working out the incoming rows once more.
+        touched = spark.range(buckets).select(F.col("id").cast("int").alias(BUCKET))
         stored = spark.createDataFrame([], schema)
     rows = merge(stored, incoming).select("*", bucket)
     # A folder is only replaced if a row goes there, so each gets one without a key.

@@ -108,7 +108,7 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = rating_events(spark, data_dir)
     path = join_path(work_folder(spark, "current-ratings", data_dir.rstrip("/")), "state")
-    state = merge_into(path, current.merge_events(events), lambda stored, new: current.merge_events(stored.unionByName(new)))
+    state = merge_into(path, events, lambda stored, new: current.merge_events(stored.unionByName(new)))
     return current.current_view(state)
 
 

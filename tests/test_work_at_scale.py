@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelrank.operators import similarity, topk
+from reelrank.operators import current, similarity, topk
 from reelrank.operators.current import line_events
 from reelrank.operators.factors import train_als
 from reelrank.operators.history import rating_sessions
@@ -18,6 +18,7 @@ from reelrank.operators.kcore import kcore_filter
 from reelrank.operators.landing import drop_redelivered_rows
 from reelrank.operators.splitting import split_user_holdout
 from reelrank.operators.standing import ratings_at_requests
+from reelrank.plans.context import current_ratings
 from reelrank.streaming.activity import current_activity, start_daily_activity_stream
 
 NOON = datetime(2024, 5, 1, 12)
@@ -118,6 +119,13 @@ def test_lines_are_worked_out_once_to_find_sittings(spark, capsys):
     assert "Range (" in _plan(lines, capsys) and "Range (" not in _plan(sittings, capsys)
 
 
+def test_events_are_merged_once_into_a_new_table(spark, tiny_dir, monkeypatch):
+    merged = []
+    monkeypatch.setattr(current, "merge_events", lambda events, merge=current.merge_events: merged.append(1) or merge(events))
+    assert current_ratings(spark, tiny_dir).count()
+    assert len(merged) == 1
+
+
 def test_activity_stream_keeps_its_state_on_disk(spark, tmp_path):
     schema = "user_ref string, title string, rating string, rated_at timestamp, file_name string, line_no int, ingested_at timestamp"
     settings = spark.conf.getAll
