@@ -19,6 +19,7 @@ from reelrank.operators.landing import drop_redelivered_rows
 from reelrank.operators.splitting import split_user_holdout
 from reelrank.operators.standing import ratings_at_requests
 from reelrank.plans.context import current_ratings
+from reelrank.sources.tables import RATING_CHANGE_SCHEMA, RATING_LINE_SCHEMA
 from reelrank.streaming.activity import current_activity, start_daily_activity_stream
 
 NOON = datetime(2024, 5, 1, 12)
@@ -119,10 +120,14 @@ def test_lines_are_worked_out_once_to_find_sittings(spark, capsys):
     assert "Range (" in _plan(lines, capsys) and "Range (" not in _plan(sittings, capsys)
 
 
-def test_events_are_merged_once_into_a_new_table(spark, tiny_dir, monkeypatch):
+def test_events_are_merged_once_into_a_new_table(spark, tmp_path, monkeypatch):
+    line = ("1", "A", "3", NOON, "f", 2, NOON)
+    spark.createDataFrame([line, line], RATING_LINE_SCHEMA).write.parquet(f"{tmp_path}/rating_rows.parquet")
+    spark.createDataFrame([(7, 1, 5, "upsert", 4.0, NOON + timedelta(hours=1))], RATING_CHANGE_SCHEMA).write.parquet(f"{tmp_path}/rating_changes.parquet")
+    spark.createDataFrame([(5, "A")], "movie_id long, title string").write.parquet(f"{tmp_path}/movies.parquet")
     merged = []
     monkeypatch.setattr(current, "merge_events", lambda events, merge=current.merge_events: merged.append(1) or merge(events))
-    assert current_ratings(spark, tiny_dir).count()
+    assert [(r.user_id, r.title, r.rating) for r in current_ratings(spark, str(tmp_path)).collect()] == [(1, "A", 4.0)]
     assert len(merged) == 1
 
 
