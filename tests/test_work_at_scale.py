@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelrank.operators import current, similarity, topk
+from reelrank.operators import current, metrics, similarity, topk
 from reelrank.operators.current import line_events
 from reelrank.operators.factors import train_als
 from reelrank.operators.history import rating_sessions
@@ -102,6 +102,15 @@ def test_rows_are_not_shuffled_to_meet_few_core_ids(spark, capsys, broadcast_bel
     assert "SortMergeJoin" not in _plan(core, capsys)
 
 
+def test_recommended_lists_are_not_sorted_to_find_hits(spark, capsys, broadcast_below):
+    broadcast_below(-1)
+    recs = spark.range(60).selectExpr("id DIV 10 AS user_id", "CAST(id % 10 + 1 AS int) AS rank", "id % 10 AS item_id")
+    test = spark.range(12).selectExpr("id DIV 2 AS user_id", "id % 2 * 3 AS item_id")
+    report = metrics.ranking_metrics(recs.select("user_id"), recs, test, [1, 4])
+    assert {r.k: (r.precision, r.recall) for r in report.collect()} == {1: (1.0, 0.5), 4: (0.5, 1.0)}
+    assert re.search(r"ShuffledHashJoin \[user_id#\d+L, item_id#\d+L\].*LeftSemi", _plan(report, capsys))
+
+
 def test_lines_are_not_sorted_before_they_are_dealt_out_to_find_copies(spark, capsys):
     lines = spark.range(40).selectExpr("'f' AS file_name", "CAST(id % 20 AS int) AS line_no", "concat('t', id % 20) AS title")
     once = drop_redelivered_rows(lines)
