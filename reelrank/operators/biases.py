@@ -4,13 +4,14 @@ Each rating is taken as the overall mean plus a bias of its user plus a bias
 of its title.  The biases that fit all ratings best, with a small penalty on
 their size, solve one linear system.  A user's bias follows from those of the
 titles that the user rated, so only the titles' biases are searched for, by
-conjugate gradients: each step joins the ratings with one number per title
-and one per user.
+conjugate gradients.  The ratings are dealt out by user once and stay where
+they are: each step brings them one number per title, and only sums per title
+leave.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.indexing import dense_index
@@ -22,13 +23,16 @@ LARGEST_ERROR = 1e-4
 
 
 def _title_biases(ratings: DataFrame, penalty: float, largest_error: float) -> DataFrame:
-    """The best bias of every ``item_id``, from ``user_id, item_id, off`` with ``off`` the distance from the mean."""
+    """The best bias of every ``item_id``, from ``user_id, item_id, off`` with ``off`` the distance from the mean.
+
+    It costs least if the rows of each user lie together.
+    """
     shrink = 1 + penalty
 
     def through_users(values: DataFrame, column: str) -> DataFrame:
         """Per title, the sum over its ratings of what their users make of ``column``."""
-        users = values.groupBy("user_id").agg((F.avg(column) / shrink).alias("by_user"))
-        return ratings.join(users, "user_id").groupBy("item_id").agg(
+        by_user = F.avg(column).over(Window.partitionBy("user_id")) / shrink
+        return values.withColumn("by_user", by_user).groupBy("item_id").agg(
             F.sum("by_user").alias("passed"), F.count(F.lit(1)).alias("n"), F.sum("off").alias("off")
         )
 
@@ -79,7 +83,13 @@ def rating_biases(ratings: DataFrame, penalty: float = PENALTY, largest_error: f
     titles = materialise(dense_index(rows.select("title").distinct(), [F.col("title").asc()], "item_id"), "rated-titles")
     mean = rows.agg(F.avg("rating")).first()[0] or 0.0
     rows = materialise(rows.join(titles, "title").select("user_id", "item_id", (F.col("rating") - mean).alias("off")), "ratings-off-mean")
-    biases = materialise(_title_biases(rows, penalty, largest_error), "title-biases")
+    # With their number given, Spark keeps the parts as they are dealt out.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = rows.repartition(parts, "user_id").sortWithinPartitions("user_id").persist()
+    try:
+        biases = materialise(_title_biases(together, penalty, largest_error), "title-biases")
+    finally:
+        together.unpersist()
     counts = [F.count(F.lit(1)).alias("n_ratings"), (F.avg("off") + mean).alias("mean_rating")]
     by_title = rows.groupBy("item_id").agg(*counts).join(biases, "item_id").join(titles, "item_id")
     by_user = rows.join(biases, "item_id").groupBy("user_id").agg(

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelrank.operators import current, metrics, similarity, topk
+from reelrank.operators import biases, current, metrics, similarity, topk
 from reelrank.operators.current import line_events
 from reelrank.operators.factors import train_als
 from reelrank.operators.history import rating_sessions
@@ -111,6 +111,24 @@ def test_recommended_lists_are_not_sorted_to_find_hits(spark, capsys, broadcast_
     assert re.search(r"ShuffledHashJoin \[user_id#\d+L, item_id#\d+L\].*LeftSemi", _plan(report, capsys))
 
 
+def test_ratings_are_dealt_out_by_user_once_to_find_biases(spark, capsys, monkeypatch):
+    plans = []
+
+    def keep(df, label, materialise=biases.materialise):
+        if label == "title-biases":
+            df.collect()
+            # Spark first plans to shuffle, and sees how the ratings lie when it runs the plan.
+            plans.append(_plan(df, capsys).split("\n+- == Initial Plan ==")[0])
+        return materialise(df, label)
+
+    monkeypatch.setattr(biases, "materialise", keep)
+    ratings = spark.range(40).selectExpr("id % 8 AS user_id", "concat('t', id % 5) AS title", "CAST(id % 3 + 1 AS double) AS rating")
+    assert biases.rating_biases(ratings).count() == 13
+    # What was planned for the kept ratings themselves comes with each plan.
+    shuffles = [line for plan in plans for line in plan.splitlines() if "hashpartitioning(user_id" in line]
+    assert len(plans) > 2 and shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
+
+
 def test_lines_are_not_sorted_before_they_are_dealt_out_to_find_copies(spark, capsys):
     lines = spark.range(40).selectExpr("'f' AS file_name", "CAST(id % 20 AS int) AS line_no", "concat('t', id % 20) AS title")
     once = drop_redelivered_rows(lines)
